@@ -9,9 +9,12 @@ output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.plans import brands, cohort
-from tallyloom.sources.extracts import Extracts
+from tallyloom.plans import brands, cohort, ledger, merchants
+from tallyloom.runtime import materialize, output_dir
+from tallyloom.sources import loaders
+from tallyloom.sources.extracts import ACTIVITY_FLAGS, ENROLLMENT_FLAGS, Extracts
 
 
 def _x(spark: SparkSession, folder: str) -> Extracts:
@@ -95,3 +98,140 @@ def rating_id_maps(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_rating_sums(spark: SparkSession, folder: str) -> DataFrame:
     return brands.rating_sums(_brand_ratings(_x(spark, folder)))
+
+
+# -- ledger hygiene and loaders ------------------------------------------
+
+
+def _ledger_tables(spark: SparkSession, folder: str, out_dir: str | None) -> str:
+    out = out_dir or output_dir(spark, "ledger")
+    ledger.write_ledger_tables(_x(spark, folder).ledger, out)
+    return out
+
+
+def load_points_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the ledger, write the ledger and quarantine tables, return the ledger table."""
+    return ledger.read_ledger_table(spark, _ledger_tables(spark, folder, out_dir))
+
+
+def ledger_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the ledger, write both tables, return the quarantine."""
+    return ledger.read_quarantine_table(spark, _ledger_tables(spark, folder, out_dir))
+
+
+def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.ledger_dedup(_x(spark, folder).ledger)
+
+
+def load_account_balance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the one-row-per-member balance table and return it."""
+    out = out_dir or output_dir(spark, "account_balance")
+    loaders.load_account_balance(_x(spark, folder).balance).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_enrollment(_x(spark, folder).raw("enrollment"))
+
+
+def enrollment_flag_report(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.flag_report(_x(spark, folder).raw("enrollment"), ENROLLMENT_FLAGS)
+
+
+def load_member_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_member_attributes(_x(spark, folder).raw("member_attributes"))
+
+
+def load_quality_activity(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the activity table partitioned by month and return it."""
+    out = out_dir or output_dir(spark, "quality_activity")
+    loaders.write_quality_activity(
+        loaders.load_quality_activity(_x(spark, folder).raw("quality_activity")), out
+    )
+    return spark.read.parquet(out).select(
+        "member_id", F.col("activity_month").cast("int"), *ACTIVITY_FLAGS
+    )
+
+
+def load_customer_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_customer_detail(_x(spark, folder).detail)
+
+
+def load_proxy_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_proxy_locations(_x(spark, folder).locations)
+
+
+def load_merchant_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_merchant_rules(_x(spark, folder).rules)
+
+
+def extract_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.extract_catalog(spark, folder)
+
+
+# -- merchant branch -----------------------------------------------------
+
+
+def _earn(x: Extracts) -> DataFrame:
+    return merchants.earn_transactions(x.ledger, _active(x))
+
+
+def _merchant_map(x: Extracts) -> DataFrame:
+    return materialize(merchants.normalize_merchants(x.ledger, x.rules))
+
+
+def _top_tx(x: Extracts, top_n: int = merchants.TOP_N) -> DataFrame:
+    earn, mmap = _earn(x), _merchant_map(x)
+    top = materialize(merchants.top_merchants(earn, mmap, top_n))
+    return merchants.top_merchant_transactions(earn, mmap, top)
+
+
+def _labelled(x: Extracts) -> DataFrame:
+    return merchants.label_merchants(_top_tx(x), brands.first_location_per_code(x.locations))
+
+
+def _merchant_ratings(x: Extracts) -> DataFrame:
+    labelled = materialize(_labelled(x))
+    band = merchants.activity_band(labelled)
+    counts = merchants.member_merchant_counts(merchants.band_transactions(labelled, band))
+    return merchants.merchant_ratings(counts, band)
+
+
+def earn_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return _earn(_x(spark, folder))
+
+
+def normalize_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return _merchant_map(_x(spark, folder))
+
+
+def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return merchants.top_merchants(_earn(x), _merchant_map(x))
+
+
+def top_merchant_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return _top_tx(_x(spark, folder))
+
+
+def label_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return _labelled(_x(spark, folder))
+
+
+def activity_band(spark: SparkSession, folder: str) -> DataFrame:
+    return merchants.activity_band(_labelled(_x(spark, folder)))
+
+
+def band_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = materialize(_labelled(_x(spark, folder)))
+    return merchants.band_transactions(labelled, merchants.activity_band(labelled))
+
+
+def member_merchant_counts(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = materialize(_labelled(_x(spark, folder)))
+    band = merchants.activity_band(labelled)
+    return merchants.member_merchant_counts(merchants.band_transactions(labelled, band))
+
+
+def merchant_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _merchant_ratings(_x(spark, folder))
