@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans import brands, cohort, ledger, merchants
+from tallyloom.plans import brands, cohort, funnel, ledger, merchants, wide_view
 from tallyloom.runtime import materialize, output_dir
-from tallyloom.sources import loaders
+from tallyloom.sources import files, loaders
 from tallyloom.sources.extracts import ACTIVITY_FLAGS, ENROLLMENT_FLAGS, Extracts
 
+MERCHANT_RATING_SCHEMA = "member_id string, merchant string, rating double, user int, item int"
+
 
 def _x(spark: SparkSession, folder: str) -> Extracts:
     return Extracts(spark, folder)
@@ -235,3 +237,81 @@ def member_merchant_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _merchant_ratings(_x(spark, folder))
+
+
+def merchant_ratings_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merchant ratings as headed CSV and return the rows read back."""
+    out = out_dir or output_dir(spark, "merchant_ratings_csv")
+    files.write_csv(_merchant_ratings(_x(spark, folder)), out)
+    return files.read_csv(spark, out, MERCHANT_RATING_SCHEMA)
+
+
+def merchant_rating_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """End to end: raw extracts -> merchant ratings, exported as a headed CSV folder."""
+    return merchant_ratings_export(spark, folder, out_dir or output_dir(spark, "merchant_rating_job"))
+
+
+# -- end-to-end brand job and exports ------------------------------------
+
+
+def brand_rating_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """End to end: raw extracts -> brand ratings, written as a parquet table (replaced on rerun)."""
+    out = out_dir or output_dir(spark, "brand_rating_job")
+    _brand_ratings(_x(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def brand_ratings_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the brand ratings as space-separated triplets; return them read back by position."""
+    out = out_dir or output_dir(spark, "brand_ratings_triplets")
+    files.write_triplets(_brand_ratings(_x(spark, folder)), out)
+    return files.read_triplets(spark, out).where(~F.col("_rejected")).drop("_rejected")
+
+
+# -- wide view and funnel ------------------------------------------------
+
+WIDE_VIEW_EXTRACTS = ["member_attributes", "enrollment", "customer_detail", "points_ledger", "proxy_locations"]
+
+
+def _wide(spark: SparkSession, folder: str, dedupe: bool) -> DataFrame:
+    x = _x(spark, folder)
+    for name in WIDE_VIEW_EXTRACTS:
+        x.raw(name).createOrReplaceTempView(name)
+    return wide_view.member_wide_view(
+        x.attributes, x.enrollment, x.detail, x.ledger, x.locations, dedupe_locations=dedupe
+    )
+
+
+def member_wide_view(spark: SparkSession, folder: str) -> DataFrame:
+    return _wide(spark, folder, dedupe=False)
+
+
+def member_wide_view_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return _wide(spark, folder, dedupe=True)
+
+
+def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    profile = cohort.member_profile(x.balance, x.enrollment, x.attributes)
+    active = materialize(_active(x))
+    labelled = materialize(_labelled(x))
+    band = merchants.activity_band(labelled)
+    m_counts = merchants.member_merchant_counts(merchants.band_transactions(labelled, band))
+    partner_tx = brands.partner_transactions(
+        x.ledger, active, brands.first_location_per_code(x.locations)
+    )
+    visits = materialize(brands.partner_visits(partner_tx))
+    eligible = brands.eligible_members(visits)
+    stages = {
+        "profile": profile,
+        "snapshot": cohort.member_snapshot(profile, x.activity),
+        "active": active,
+        "earn_rows": merchants.earn_transactions(x.ledger, active),
+        "band_members": band,
+        "merchant_ratings": merchants.merchant_ratings(m_counts, band),
+        "partner_rows": partner_tx,
+        "visits": visits,
+        "eligible": eligible,
+        "brand_ratings": brands.brand_ratings(brands.member_brand_counts(visits), eligible),
+    }
+    return funnel.cohort_funnel(stages)
