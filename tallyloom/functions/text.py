@@ -46,7 +46,21 @@ def _compiles(pattern: str | None) -> bool:
     return True
 
 
-@F.pandas_udf(T.BooleanType())
-def pattern_compiles(patterns: pd.Series) -> pd.Series:
-    """True where the text is a well-formed regular expression."""
+def _compiles_all(patterns: pd.Series) -> pd.Series:
     return patterns.map(_compiles).astype(bool)
+
+
+def pattern_compiles(col: Column) -> Column:
+    """True where the text is a well-formed regular expression."""
+    return F.pandas_udf(_compiles_all, T.BooleanType())(col)
+
+
+def _ship() -> None:
+    import sys
+
+    from tallyloom.runtime import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
+
+
+_ship()

@@ -8,7 +8,9 @@ machine-local temporary folder, so results survive the loss of any executor.
 from __future__ import annotations
 
 import uuid
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` into the shared folder and return the cut DataFrame."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Pickle ``module``'s functions by value inside Python UDFs.
+
+    Executors then need only NumPy and pandas, not this package installed.
+    """
+    cloudpickle.register_pickle_by_value(module)

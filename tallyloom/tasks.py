@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans import brands, cohort, funnel, ledger, merchants, wide_view
+from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, splits
 from tallyloom.runtime import materialize, output_dir
 from tallyloom.sources import files, loaders
 from tallyloom.sources.extracts import ACTIVITY_FLAGS, ENROLLMENT_FLAGS, Extracts
@@ -315,3 +316,258 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
         "brand_ratings": brands.brand_ratings(brands.member_brand_counts(visits), eligible),
     }
     return funnel.cohort_funnel(stages)
+
+
+# -- recommenders --------------------------------------------------------
+
+
+def _matrix(x: Extracts) -> DataFrame:
+    return materialize(matrix.rating_matrix(_brand_ratings(x).select("user", "item", "rating")))
+
+
+def _user_split(x: Extracts) -> DataFrame:
+    return materialize(splits.user_holdout_split(_matrix(x)))
+
+
+def _row_split(x: Extracts) -> DataFrame:
+    return splits.row_holdout_split(_matrix(x))
+
+
+def rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _matrix(_x(spark, folder))
+
+
+def rating_matrix_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix.matrix_summary(_matrix(_x(spark, folder)))
+
+
+def center_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix.center_ratings(_matrix(_x(spark, folder)))
+
+
+def user_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _user_split(_x(spark, folder))
+
+
+def row_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _row_split(_x(spark, folder))
+
+
+def popular_fit(spark: SparkSession, folder: str) -> DataFrame:
+    s = _user_split(_x(spark, folder))
+    return popular.popular_fit(s.where(F.col("split") == "train"))
+
+
+def popular_predict(spark: SparkSession, folder: str) -> DataFrame:
+    return popular.popular_predict(_user_split(_x(spark, folder)))
+
+
+def unrated_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return popular.unrated_predictions(_matrix(_x(spark, folder)))
+
+
+def prediction_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return popular.display_grid(_matrix(_x(spark, folder)), 9, 9)
+
+
+def _similarity(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    return neighbors.user_similarity(_user_split(_x(spark, folder)), method)
+
+
+def user_similarity_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    return _similarity(spark, folder, "cosine")
+
+
+def user_similarity_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    return _similarity(spark, folder, "jaccard")
+
+
+def user_similarity_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    return _similarity(spark, folder, "pearson")
+
+
+def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
+    query, train = neighbors.query_and_candidates(_user_split(_x(spark, folder)))
+    return neighbors.nearest_users(query, train, neighbors.METHODS, nn=50)
+
+
+def _ubcf(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    return neighbors.ubcf_predict(_user_split(_x(spark, folder)), method, nn=50)
+
+
+def ubcf_predict_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    return _ubcf(spark, folder, "cosine")
+
+
+def ubcf_predict_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    return _ubcf(spark, folder, "jaccard")
+
+
+def ubcf_predict_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    return _ubcf(spark, folder, "pearson")
+
+
+def _truth(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == "unknown")
+
+
+def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    s = _user_split(_x(spark, folder))
+    return evaluation.prediction_accuracy(popular.popular_predict(s), _truth(s))
+
+
+def _ubcf_accuracy(s: DataFrame) -> DataFrame:
+    preds = materialize(neighbors.ubcf_all_methods(s, nn=50))
+    per_method = {m: preds.where(F.col("method") == m) for m in neighbors.METHODS}
+    return evaluation.accuracy_by_method(per_method, _truth(s))
+
+
+def ubcf_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return _ubcf_accuracy(_user_split(_x(spark, folder)))
+
+
+def ubcf_prediction_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbors.ubcf_grid(_matrix(_x(spark, folder)), n_users=10, n_items=9, method="pearson", nn=50)
+
+
+# -- matrix factorisation ------------------------------------------------
+
+
+def _mf_train_rows(x: Extracts) -> DataFrame:
+    return materialize(_row_split(x)).where(F.col("split") == "train").select("user", "item", "rating")
+
+
+def mf_tune(spark: SparkSession, folder: str) -> DataFrame:
+    return factorization.mf_tune(_mf_train_rows(_x(spark, folder)))
+
+
+def _mf_model(x: Extracts):
+    train = _mf_train_rows(x)
+    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(train)))
+    return factorization.mf_fit(train, rank, reg), train, (rank, reg)
+
+
+def mf_train(spark: SparkSession, folder: str) -> DataFrame:
+    model, _, _ = _mf_model(_x(spark, folder))
+    return materialize(factorization.factor_table(model))
+
+
+def _mf_predictions(x: Extracts) -> DataFrame:
+    split = materialize(_row_split(x))
+    train = split.where(F.col("split") == "train").select("user", "item", "rating")
+    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(train)))
+    factors = materialize(factorization.factor_table(factorization.mf_fit(train, rank, reg)))
+    return factorization.mf_predict(factors, split.where(F.col("split") == "test"))
+
+
+def mf_predict(spark: SparkSession, folder: str) -> DataFrame:
+    return _mf_predictions(_x(spark, folder))
+
+
+def prediction_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write test-pair predictions with their keys; return them read back."""
+    out = out_dir or output_dir(spark, "mf_predictions")
+    files.write_predictions(_mf_predictions(_x(spark, folder)), out)
+    return files.read_predictions(spark, out).where(~F.col("_rejected")).drop("_rejected")
+
+
+def _export_holdout(x: Extracts, out_dir: str) -> DataFrame:
+    split = materialize(_row_split(x))
+    for name in ("train", "test"):
+        files.write_triplets(split.where(F.col("split") == name), f"{out_dir}/{name}")
+    return split
+
+
+def holdout_triplet_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the row hold-out as train and test triplet folders; report lines and rating sums."""
+    out = out_dir or output_dir(spark, "holdout_triplets")
+    _export_holdout(_x(spark, folder), out)
+    return triplet_summary(spark, out)
+
+
+def _read_holdout(spark: SparkSession, out_dir: str) -> DataFrame:
+    parts = [
+        files.read_triplets(spark, f"{out_dir}/{name}").withColumn("split", F.lit(name))
+        for name in ("train", "test")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def triplet_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (
+        _read_holdout(spark, out_dir)
+        .groupBy("split")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("rating").alias("ratings_sum"))
+    )
+
+
+def triplet_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hold-out triplet folders, then read them back by position into typed rows."""
+    out = out_dir or output_dir(spark, "holdout_triplets")
+    _export_holdout(_x(spark, folder), out)
+    return _read_holdout(spark, out).where(~F.col("_rejected")).drop("_rejected")
+
+
+def triplet_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected line count per split folder."""
+    return (
+        _read_holdout(spark, out_dir)
+        .groupBy("split")
+        .agg(F.count(F.when(F.col("_rejected"), 1)).alias("rejected"))
+    )
+
+
+def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Row hold-out, triplet files, tuning, training, keyed scoring and error, in one run."""
+    out = out_dir or output_dir(spark, "mf_holdout_evaluation")
+    x = _x(spark, folder)
+    _export_holdout(x, f"{out}/triplets")
+    rows = _read_holdout(spark, f"{out}/triplets").where(~F.col("_rejected"))
+    train = materialize(rows.where(F.col("split") == "train").select("user", "item", "rating"))
+    test = rows.where(F.col("split") == "test").select("user", "item", "rating")
+    tuning = materialize(factorization.mf_tune(train))
+    tuning.write.mode("overwrite").parquet(f"{out}/tuning")
+    rank, reg = factorization.best_setting(tuning)
+    factors = materialize(factorization.factor_table(factorization.mf_fit(train, rank, reg)))
+    files.write_predictions(factorization.mf_predict(factors, test), f"{out}/predictions")
+    preds = files.read_predictions(spark, f"{out}/predictions").where(~F.col("_rejected"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    scored = test.join(preds.select("user", "item", "prediction"), ["user", "item"], "left")
+    err = F.col("prediction") - F.col("rating")
+    base = F.lit(mean) - F.col("rating")
+    return scored.agg(
+        F.lit(train.count()).alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count("prediction").alias("n_scored"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
+    )
+
+
+def _mf_user_split_predictions(x: Extracts, s: DataFrame) -> DataFrame:
+    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(_mf_train_rows(x))))
+    fit_rows = s.where(F.col("split").isin("train", "known")).select("user", "item", "rating")
+    factors = materialize(factorization.factor_table(factorization.mf_fit(fit_rows, rank, reg)))
+    return factorization.mf_predict(factors, _truth(s))
+
+
+def mf_user_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    s = _user_split(x)
+    return evaluation.prediction_accuracy(_mf_user_split_predictions(x, s), _truth(s))
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One accuracy row per model on the shared user split."""
+    x = _x(spark, folder)
+    s = _user_split(x)
+    truth = _truth(s)
+    ubcf = materialize(neighbors.ubcf_all_methods(s, nn=50))
+    per_model = {"popular": popular.popular_predict(s)}
+    for m in neighbors.METHODS:
+        per_model[f"ubcf_{m}"] = ubcf.where(F.col("method") == m)
+    per_model["mf"] = _mf_user_split_predictions(x, s)
+    acc = evaluation.accuracy_by_method(per_model, truth)
+    return acc.select(
+        F.col("method").alias("model"), "rmse", "mse", "mae", "n_scored", "coverage"
+    )
