@@ -8,13 +8,10 @@ codegen evaluates in a single projection.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def literal_replacement(text: str) -> str:
@@ -36,31 +33,12 @@ def remove_all(col: Column | str, literal: str) -> Column:
     return F.replace(c, F.lit(literal), F.lit(""))
 
 
-def _compiles(pattern: str | None) -> bool:
-    if pattern is None:
-        return False
-    try:
-        re.compile(pattern)
-    except (re.error, OverflowError, RecursionError):
-        return False
-    return True
+def pattern_compiles(col: Column | str) -> Column:
+    """True where the text is a well-formed regular expression for the engine that applies it.
 
-
-def _compiles_all(patterns: pd.Series) -> pd.Series:
-    return patterns.map(_compiles).astype(bool)
-
-
-def pattern_compiles(col: Column) -> Column:
-    """True where the text is a well-formed regular expression."""
-    return F.pandas_udf(_compiles_all, T.BooleanType())(col)
-
-
-def _ship() -> None:
-    import sys
-
-    from tallyloom.runtime import ship_by_value
-
-    ship_by_value(sys.modules[__name__])
-
-
-_ship()
+    The pattern is compiled by the JVM's own regex engine (the one
+    ``regexp_replace`` uses); a pattern that fails to compile, or a null,
+    gives false.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), c).isNotNull()

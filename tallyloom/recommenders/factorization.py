@@ -24,8 +24,26 @@ SEED = 1
 MAX_ITER = 10
 
 
-def _als(rank: int = 10, reg_param: float = 0.1, max_iter: int = MAX_ITER, seed: int = SEED) -> ALS:
+# Ratings per ALS block: small inputs use few blocks (less scheduling), large
+# inputs spread over up to ``MAX_BLOCKS``.
+RATINGS_PER_BLOCK = 500_000
+MAX_BLOCKS = 1000
+
+
+def als_blocks(n_ratings: int) -> int:
+    return max(2, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
+
+
+def _als(
+    rank: int = 10,
+    reg_param: float = 0.1,
+    max_iter: int = MAX_ITER,
+    seed: int = SEED,
+    blocks: int = 10,
+) -> ALS:
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         userCol="user",
         itemCol="item",
         ratingCol="rating",
@@ -50,7 +68,7 @@ def mf_tune(
     """Cross-validated RMSE per ``(factor_rank, reg_param)``; ``is_best`` marks the least."""
     spark = train.sparkSession
     data = train.select("user", "item", "rating", fold_column(seed, folds).alias("fold"))
-    als = _als(max_iter=max_iter, seed=seed)
+    als = _als(max_iter=max_iter, seed=seed, blocks=als_blocks(data.count()))
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
     cv = CrossValidator(
         estimator=als,
@@ -79,7 +97,8 @@ def best_setting(tuning: DataFrame) -> tuple[int, float]:
 
 
 def mf_fit(train: DataFrame, rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: int = SEED) -> ALSModel:
-    return _als(rank, reg_param, max_iter, seed).fit(train.select("user", "item", "rating"))
+    rows = train.select("user", "item", "rating")
+    return _als(rank, reg_param, max_iter, seed, als_blocks(rows.count())).fit(rows)
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -121,3 +140,42 @@ def train_rmse_check(factors: DataFrame, train: DataFrame) -> DataFrame:
     return scored.agg(
         F.sqrt(F.avg(err * err)).alias("rmse"), F.sqrt(F.avg(base * base)).alias("baseline_rmse")
     )
+
+
+def baseline_table(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Popularity baseline of ``train``: user means and item offsets of centred ratings."""
+    from tallyloom.recommenders.popular import popular_fit
+    from tallyloom.recommenders.matrix import user_means
+
+    return user_means(train), popular_fit(train).select("item", "offset")
+
+
+def _with_baseline(pairs: DataFrame, means: DataFrame, offsets: DataFrame) -> DataFrame:
+    return (
+        pairs.join(means, "user", "left")
+        .join(bounded_broadcast(offsets), "item", "left")
+        .withColumn("_base", F.col("user_mean") + F.col("offset"))
+    )
+
+
+def baseline_mf_fit(train: DataFrame, rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: int = SEED):
+    """Latent factors of the residual after the popularity baseline (user mean + item offset).
+
+    Returns ``(factors, means, offsets)``.  Rating shares carry strong
+    per-member and per-brand levels; factorising what the baseline leaves
+    lets the factors model interactions only.
+    """
+    means, offsets = baseline_table(train)
+    resid = _with_baseline(train.select("user", "item", "rating"), means, offsets).select(
+        "user", "item", (F.col("rating") - F.col("_base")).alias("rating")
+    )
+    factors = factor_table(mf_fit(resid, rank, reg_param, max_iter, seed))
+    return factors, means, offsets
+
+
+def baseline_mf_predict(factors: DataFrame, means: DataFrame, offsets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Baseline + factor dot product; null for a cold user or item."""
+    scored = mf_predict(factors, pairs)
+    return _with_baseline(scored, means, offsets).select(
+        "user", "item", (F.col("_base") + F.col("prediction")).alias("prediction")
+    )

@@ -536,7 +536,7 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
     err = F.col("prediction") - F.col("rating")
     base = F.lit(mean) - F.col("rating")
     return scored.agg(
-        F.lit(train.count()).alias("n_train"),
+        F.lit(train.count()).cast("long").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
         F.count("prediction").alias("n_scored"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -546,9 +546,9 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
 
 def _mf_user_split_predictions(x: Extracts, s: DataFrame) -> DataFrame:
     rank, reg = factorization.best_setting(materialize(factorization.mf_tune(_mf_train_rows(x))))
-    fit_rows = s.where(F.col("split").isin("train", "known")).select("user", "item", "rating")
-    factors = materialize(factorization.factor_table(factorization.mf_fit(fit_rows, rank, reg)))
-    return factorization.mf_predict(factors, _truth(s))
+    fit_rows = materialize(s.where(F.col("split").isin("train", "known")).select("user", "item", "rating"))
+    factors, means, offsets = factorization.baseline_mf_fit(fit_rows, rank, reg)
+    return factorization.baseline_mf_predict(materialize(factors), means, offsets, _truth(s))
 
 
 def mf_user_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
