@@ -164,6 +164,7 @@ PARTNER_VISITS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM partner_visits"
 ELIGIBLE_MEMBERS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM eligible_members"
 MEMBER_BRAND_COUNTS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM member_brand_counts"
 BRAND_RATINGS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM brand_ratings"
+BRAND_RATING_TRIPLES_SQL = f"WITH {PARTNER_CTE.strip()} SELECT member_id, brand_code, rating FROM brand_ratings"
 RATING_ID_MAPS_SQL = f"""WITH {PARTNER_CTE.strip()}
 SELECT DISTINCT 'user' AS kind, member_id AS natural_key, "user" AS id FROM brand_ratings
 UNION ALL

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans import brands, cohort, funnel, ledger, merchants, wide_view
+from tallyloom.plans import approx, brands, cohort, funnel, ledger, merchants, upserts, wide_view
 from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, splits
 from tallyloom.runtime import materialize, output_dir
 from tallyloom.sources import files, loaders
@@ -571,3 +571,57 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return acc.select(
         F.col("method").alias("model"), "rmse", "mse", "mae", "n_scored", "coverage"
     )
+
+
+# -- incremental maintenance ----------------------------------------------
+
+UPSERT_CUTOFF = "2025-01-01 00:00:00"
+
+
+def brand_ratings_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Initial ratings table from postings before the cutoff, then a merge of the later ones."""
+    out = out_dir or output_dir(spark, "brand_ratings_upsert")
+    x = _x(spark, folder)
+    active = materialize(_active(x))
+    first = materialize(brands.first_location_per_code(x.locations))
+    table, _ = upserts.brand_ratings_upsert(spark, x.ledger, active, first, UPSERT_CUTOFF, out)
+    return table
+
+
+def brand_ratings_upsert_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rows inserted, updated and deleted by the merge of postings after the cutoff."""
+    out = out_dir or output_dir(spark, "brand_ratings_upsert")
+    x = _x(spark, folder)
+    active = materialize(_active(x))
+    first = materialize(brands.first_location_per_code(x.locations))
+    _, report = upserts.brand_ratings_upsert(spark, x.ledger, active, first, UPSERT_CUTOFF, out)
+    return report
+
+
+def merchant_map_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Persistent merchant map: built before the cutoff, extended with later descriptions."""
+    out = out_dir or output_dir(spark, "merchant_map")
+    x = _x(spark, folder)
+    table, _ = upserts.merchant_map_upsert(spark, x.ledger, x.rules, UPSERT_CUTOFF, out)
+    return table
+
+
+# -- approximate screens --------------------------------------------------
+
+
+def approx_brand_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_brand_reach(_partner_visits(_x(spark, folder)))
+
+
+def approx_member_brand_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_member_brand_spread(_partner_visits(_x(spark, folder)))
+
+
+def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return approx.approx_top_merchants(_earn(x), x.rules)
+
+
+def approx_nearest_users(spark: SparkSession, folder: str) -> DataFrame:
+    query, train = neighbors.query_and_candidates(_user_split(_x(spark, folder)))
+    return approx.approx_nearest_users(query, train, nn=50)
