@@ -144,3 +144,64 @@ __all__ = [
     "ordered_rules",
     "write_quality_activity",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the raw extracts registered under their names.
+def _flag(c: str) -> str:
+    from tallyloom.plans.cohort import flag_sql
+
+    return flag_sql(c)
+
+
+def _bad(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL AND {_flag(c)} IS NULL THEN 1 ELSE 0 END"
+
+
+LOAD_ACCOUNT_BALANCE_SQL = "SELECT DISTINCT member_id, points_balance, updated_ts FROM account_balance"
+
+LOAD_ENROLLMENT_SQL = f"""
+SELECT member_id, account_close_key, {_flag('is_bns')} AS is_bns, {_flag('is_vcl')} AS is_vcl,
+       {_flag('is_prepaid')} AS is_prepaid, enroll_ts,
+       CAST({_bad('is_bns')} + {_bad('is_vcl')} + {_bad('is_prepaid')} AS INTEGER) AS bad_flags
+FROM enrollment
+"""
+
+LOAD_MEMBER_ATTRIBUTES_SQL = f"""
+SELECT DISTINCT member_id, {_flag('is_active')} AS is_active, {_flag('opens_email')} AS opens_email,
+       redemption_ytd, redemption_ptd
+FROM member_attributes
+"""
+
+LOAD_QUALITY_ACTIVITY_SQL = f"""
+SELECT DISTINCT member_id, activity_month, {_flag('is_quality')} AS is_quality,
+       {_flag('is_marketable')} AS is_marketable, {_flag('is_reachable')} AS is_reachable,
+       {_flag('has_activity')} AS has_activity
+FROM quality_activity
+"""
+
+LOAD_CUSTOMER_DETAIL_SQL = """
+SELECT member_id, city, province, postal_prefix, birth_year, gender, upper(trim(preferred_language)) AS preferred_language
+FROM customer_detail
+"""
+
+LOAD_PROXY_LOCATIONS_SQL = "SELECT row_seq, location_code, brand_code, location_name, province FROM proxy_locations"
+
+ENROLLMENT_FLAG_REPORT_SQL = f"""
+SELECT 'is_bns' AS flag, CAST(sum({_bad('is_bns')}) AS BIGINT) AS unreadable FROM enrollment
+UNION ALL SELECT 'is_vcl', CAST(sum({_bad('is_vcl')}) AS BIGINT) FROM enrollment
+UNION ALL SELECT 'is_prepaid', CAST(sum({_bad('is_prepaid')}) AS BIGINT) FROM enrollment
+"""
+
+
+def _catalog_sql() -> str:
+    parts = []
+    for name, schema in SCHEMAS.items():
+        first = schema.fields[0].name
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(schema.fields)} AS INTEGER) AS column_count, "
+            f"count(*) FILTER (WHERE {first} IS NULL) AS null_first_column FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+EXTRACT_CATALOG_SQL = _catalog_sql()
