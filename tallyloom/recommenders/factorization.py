@@ -2,20 +2,22 @@
 
 Tuning is cross-validated with folds from a seeded pair hash (every rating in
 exactly one fold), scoring only pairs whose user and item were seen in the
-fold's training part.  Predictions are the dot product of the stored factor
+fold's training part (cold-start pairs are dropped from the score).  Predictions are the dot product of the stored factor
 vectors, computed JVM-side; a cold user or item gets no score (null).
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.lookup import bounded_broadcast
 from tallyloom.recommenders.splits import fold_column
+from tallyloom.runtime import materialize
 
 RANKS = (10, 20)
 REG_PARAMS = (0.01, 0.1)
@@ -53,6 +55,8 @@ def _als(
         seed=seed,
         implicitPrefs=False,
         coldStartStrategy="drop",
+        # Lineage of a few iterations is short; checkpoint only long runs.
+        checkpointInterval=10 if max_iter > 20 else -1,
     )
 
 
@@ -63,30 +67,36 @@ def mf_tune(
     folds: int = FOLDS,
     seed: int = SEED,
     max_iter: int = MAX_ITER,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
-    """Cross-validated RMSE per ``(factor_rank, reg_param)``; ``is_best`` marks the least."""
+    """Cross-validated RMSE per ``(factor_rank, reg_param)``; ``is_best`` marks the least.
+
+    Every (setting, fold) model is an independent ALS fit, so all of them are
+    submitted together from a thread pool (Spark schedules the concurrent
+    jobs); only the per-fit RMSE values come back to the driver.
+    """
     spark = train.sparkSession
-    data = train.select("user", "item", "rating", fold_column(seed, folds).alias("fold"))
-    als = _als(max_iter=max_iter, seed=seed, blocks=als_blocks(data.count()))
-    grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
-    cv = CrossValidator(
-        estimator=als,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=seed,
-    )
-    model = cv.fit(data)
-    rows = [
-        (int(pm[als.rank]), float(pm[als.regParam]), float(metric))
-        for pm, metric in zip(grid, model.avgMetrics)
-    ]
-    best = min(rows, key=lambda r: (r[2], r[0], r[1]))
+    data = materialize(train.select("user", "item", "rating", fold_column(seed, folds).alias("fold")))
+    blocks = als_blocks(data.count())
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+
+    def fold_rmse(job: tuple[int, float, int]) -> tuple[int, float, float]:
+        rank, reg, k = job
+        fit_part = data.where(F.col("fold") != k)
+        held_out = data.where(F.col("fold") == k)
+        model = _als(rank, reg, max_iter, seed, blocks).fit(fit_part)
+        return rank, reg, evaluator.evaluate(model.transform(held_out))
+
+    jobs = [(int(r), float(g), k) for r in ranks for g in reg_params for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        results = list(pool.map(fold_rmse, jobs))
+    per_setting: dict[tuple[int, float], list[float]] = {}
+    for rank, reg, rmse in results:
+        per_setting.setdefault((rank, reg), []).append(rmse)
+    rows = [(r, g, sum(v) / len(v)) for (r, g), v in per_setting.items()]
+    best = min(rows, key=lambda row: (row[2], row[0], row[1]))
     return spark.createDataFrame(
-        [(r[0], r[1], r[2], r == best) for r in rows],
+        [(r, g, cv, (r, g, cv) == best) for r, g, cv in rows],
         "factor_rank int, reg_param double, cv_rmse double, is_best boolean",
     )
 
