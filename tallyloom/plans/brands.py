@@ -130,9 +130,7 @@ first_location AS (
     FROM proxy_locations WHERE location_code IS NOT NULL) WHERE rn = 1
 )"""
 
-PARTNER_CTE = f"""
-{ACTIVE_MEMBERS_CTE.strip()},
-{FIRST_LOCATION_CTE.strip()},
+PARTNER_ONLY_CTE = """
 partner_transactions AS (
   SELECT l.member_id, l.points, l.source_id, f.brand_code, l.point_ts, l.point_type_id
   FROM points_ledger l JOIN first_location f ON l.source_id = f.location_code
@@ -158,6 +156,11 @@ brand_ratings AS (
   FROM member_brand_counts c JOIN eligible_members e ON e.member_id = c.member_id
 )"""
 
+PARTNER_CTE = f"""
+{ACTIVE_MEMBERS_CTE.strip()},
+{FIRST_LOCATION_CTE.strip()},
+{PARTNER_ONLY_CTE.strip()}"""
+
 FIRST_LOCATION_PER_CODE_SQL = f"WITH {FIRST_LOCATION_CTE.strip()} SELECT * FROM first_location"
 PARTNER_TRANSACTIONS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM partner_transactions"
 PARTNER_VISITS_SQL = f"WITH {PARTNER_CTE.strip()} SELECT * FROM partner_visits"

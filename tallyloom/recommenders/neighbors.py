@@ -33,10 +33,25 @@ TILE_USERS = 1500
 SIM_SCHEMA = "method string, user int, other int, similarity double, co_rated long"
 
 
+MIN_TILE_USERS = 200
+
+
 def _tiles(n_users: int, tile_users: int) -> int:
     return max(1, math.ceil(n_users / tile_users))
 
 
+def _tile_size(n_query: int, n_cand: int, tile_users: int, target_tasks: int) -> int:
+    """Largest tile size up to ``tile_users`` giving at least ``target_tasks`` tile pairs.
+
+    Small inputs get smaller tiles so every core has work; large inputs keep
+    ``tile_users``, which bounds each task's matrices.
+    """
+    size = tile_users
+    while size > MIN_TILE_USERS and _tiles(n_query, size) * _tiles(n_cand, size) < target_tasks:
+        size = max(MIN_TILE_USERS, size // 2)
+    return size
+
+
 def similarities(
     query: DataFrame,
     candidates: DataFrame,
@@ -52,8 +67,11 @@ def similarities(
     ``top_k``; the caller ranks exactly.
     """
     methods = tuple(methods)
-    nq = _tiles(query.select("user").distinct().count(), tile_users)
-    nt = _tiles(candidates.select("user").distinct().count(), tile_users)
+    n_query = query.select("user").distinct().count()
+    n_cand = candidates.select("user").distinct().count()
+    target = 2 * query.sparkSession.sparkContext.defaultParallelism
+    size = _tile_size(n_query, n_cand, tile_users, target)
+    nq, nt = _tiles(n_query, size), _tiles(n_cand, size)
     # Fresh aliases: both sides usually derive from one split, and shared
     # attribute ids would let the optimizer prune one side's columns.
     cols = [F.col(c).alias(c) for c in ("user", "item", "rating", "centered")]

@@ -309,11 +309,13 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
         "active": active,
         "earn_rows": merchants.earn_transactions(x.ledger, active),
         "band_members": band,
-        "merchant_ratings": merchants.merchant_ratings(m_counts, band),
+        # Dense ids never change row or member counts, so the rating stages
+        # are counted before ids are attached.
+        "merchant_ratings": m_counts.where(F.col("merchant").isNotNull()).join(band.select("member_id"), "member_id"),
         "partner_rows": partner_tx,
         "visits": visits,
         "eligible": eligible,
-        "brand_ratings": brands.brand_ratings(brands.member_brand_counts(visits), eligible),
+        "brand_ratings": brands.brand_shares(brands.member_brand_counts(visits), eligible),
     }
     return funnel.cohort_funnel(stages)
 
