@@ -276,3 +276,42 @@ SELECT p.method, count(*) AS n_truth, count(p.prediction) AS n_scored, count(p.p
        avg(abs(p.prediction - t.rating)) AS mae
 FROM ubcf p JOIN user_holdout_split t ON t."user" = p."user" AND t.item = p.item AND t.split = 'unknown'
 GROUP BY p.method""")
+
+UBCF_GRID_CTES = """
+g_c AS (SELECT "user", item, rating, avg(rating) OVER (PARTITION BY "user") AS um,
+               rating - avg(rating) OVER (PARTITION BY "user") AS c FROM rating_matrix),
+g_pairs AS (
+  SELECT a."user", b."user" AS other, count(*) AS n, sum(a.rating) AS sx, sum(b.rating) AS sy,
+         sum(a.rating * a.rating) AS sxx, sum(b.rating * b.rating) AS syy, sum(a.rating * b.rating) AS sxy
+  FROM g_c a JOIN g_c b ON a.item = b.item AND a."user" <> b."user" WHERE a."user" <= 10 GROUP BY 1, 2
+),
+g_sim AS (
+  SELECT "user", other, round((sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)), 9) AS sim
+  FROM g_pairs WHERE n >= 2 AND sxx - sx * sx / n >= 1e-12 AND syy - sy * sy / n >= 1e-12
+),
+g_nb AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY sim DESC, other) AS pos
+                 FROM g_sim WHERE sim > 0) WHERE pos <= 50
+),
+g_users AS (SELECT DISTINCT "user", um FROM g_c WHERE "user" <= 10),
+g_items AS (SELECT DISTINCT item FROM rating_matrix WHERE item <= 9),
+g_todo AS (
+  SELECT u."user", i.item, u.um FROM g_users u CROSS JOIN g_items i
+  WHERE NOT EXISTS (SELECT 1 FROM rating_matrix r WHERE r."user" = u."user" AND r.item = i.item)
+),
+g_contrib AS (SELECT nb."user", c.item, nb.sim, c.c FROM g_nb nb JOIN g_c c ON c."user" = nb.other),
+g_pred AS (
+  SELECT t."user", t.item, t.um + sum(x.sim * x.c) / sum(x.sim) AS prediction
+  FROM g_todo t LEFT JOIN g_contrib x ON x."user" = t."user" AND x.item = t.item
+  GROUP BY t."user", t.item, t.um
+)"""
+
+
+def _grid_sql() -> str:
+    from tallyloom.recommenders.matrix import with_matrix_sql
+    from tallyloom.recommenders.popular import grid_sql
+
+    return with_matrix_sql(UBCF_GRID_CTES, grid_sql("g_pred", "g_users"))
+
+
+UBCF_PREDICTION_GRID_SQL = _grid_sql()

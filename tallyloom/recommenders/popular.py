@@ -128,3 +128,17 @@ SELECT count(*) AS n_truth, count(p.prediction) AS n_scored,
        avg(abs(p.prediction - t.rating)) AS mae
 FROM user_holdout_split t LEFT JOIN ({POPULAR_PREDICT_SQL}) p ON p."user" = t."user" AND p.item = t.item
 WHERE t.split = 'unknown'""")
+
+
+def grid_sql(predictions: str, users: str, n_items: int = 9) -> str:
+    """Pivot ``predictions`` (user, item, prediction) into m1..m<n_items> per row of ``users``."""
+    cells = ", ".join(
+        f"max(CASE WHEN p.item = {i} THEN p.prediction END) AS m{i}" for i in range(1, n_items + 1)
+    )
+    return f"""SELECT 'u' || CAST(u."user" AS VARCHAR) AS user_label, {cells}
+FROM {users} u LEFT JOIN {predictions} p ON p."user" = u."user" GROUP BY u."user\""""
+
+
+PREDICTION_GRID_FULL_SQL = _composed(
+    grid_sql(f"({UNRATED_PREDICTIONS_SQL})", '(SELECT DISTINCT "user" FROM rating_matrix WHERE "user" <= 9)')
+)
