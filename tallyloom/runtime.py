@@ -55,3 +55,30 @@ def ship_by_value(module: ModuleType) -> None:
     Executors then need only NumPy and pandas, not this package installed.
     """
     cloudpickle.register_pickle_by_value(module)
+
+
+# Target bytes per shuffle partition and per scan split at cluster scale.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Suggested session settings for a run over ``input_bytes`` of extracts.
+
+    The library never sets these itself; pass them to the session builder.
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    (adaptive execution coalesces small ones and splits skewed ones), scans
+    split files at the same size, streaming state lives in RocksDB, and
+    checkpoint files are removed once their DataFrames are garbage.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

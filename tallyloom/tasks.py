@@ -106,20 +106,20 @@ def brand_rating_sums(spark: SparkSession, folder: str) -> DataFrame:
 # -- ledger hygiene and loaders ------------------------------------------
 
 
-def _ledger_tables(spark: SparkSession, folder: str, out_dir: str | None) -> str:
-    out = out_dir or output_dir(spark, "ledger")
+def _ledger_tables(spark: SparkSession, folder: str, out_dir: str | None, name: str) -> str:
+    out = out_dir or output_dir(spark, name)
     ledger.write_ledger_tables(_x(spark, folder).ledger, out)
     return out
 
 
 def load_points_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate the ledger, write the ledger and quarantine tables, return the ledger table."""
-    return ledger.read_ledger_table(spark, _ledger_tables(spark, folder, out_dir))
+    return ledger.read_ledger_table(spark, _ledger_tables(spark, folder, out_dir, "load_points_ledger"))
 
 
 def ledger_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate the ledger, write both tables, return the quarantine."""
-    return ledger.read_quarantine_table(spark, _ledger_tables(spark, folder, out_dir))
+    return ledger.read_quarantine_table(spark, _ledger_tables(spark, folder, out_dir, "ledger_quarantine"))
 
 
 def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +482,7 @@ def _export_holdout(x: Extracts, out_dir: str) -> DataFrame:
 
 def holdout_triplet_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the row hold-out as train and test triplet folders; report lines and rating sums."""
-    out = out_dir or output_dir(spark, "holdout_triplets")
+    out = out_dir or output_dir(spark, "holdout_triplet_export")
     _export_holdout(_x(spark, folder), out)
     return triplet_summary(spark, out)
 
@@ -505,11 +505,18 @@ def triplet_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def triplet_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the hold-out triplet folders, then read them back by position into typed rows."""
-    out = out_dir or output_dir(spark, "holdout_triplets")
+    out = out_dir or output_dir(spark, "triplet_import")
     _export_holdout(_x(spark, folder), out)
     return _read_holdout(spark, out).where(~F.col("_rejected")).drop("_rejected")
 
 
+def triplet_rejected_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hold-out triplet folders, then count the lines rejected when reading them back."""
+    out = out_dir or output_dir(spark, "triplet_rejected_lines")
+    _export_holdout(_x(spark, folder), out)
+    return triplet_rejects(spark, out)
+
+
 def triplet_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected line count per split folder."""
     return (
@@ -592,7 +599,7 @@ def brand_ratings_upsert(spark: SparkSession, folder: str, out_dir: str | None =
 
 def brand_ratings_upsert_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rows inserted, updated and deleted by the merge of postings after the cutoff."""
-    out = out_dir or output_dir(spark, "brand_ratings_upsert")
+    out = out_dir or output_dir(spark, "brand_ratings_upsert_report")
     x = _x(spark, folder)
     active = materialize(_active(x))
     first = materialize(brands.first_location_per_code(x.locations))
