@@ -29,7 +29,9 @@ def test_ordinals_per_group(spark):
 
 
 def test_small_and_distributed_paths_agree(spark, monkeypatch):
-    import tallyloom.operators.dense_ids as dense
+    import importlib
+
+    dense = importlib.import_module("tallyloom.operators.dense_ids")
 
     df = spark.range(0, 3000).select(
         (F.col("id") * 7919 % 1500).cast("string").alias("a"), (F.col("id") % 37).cast("string").alias("b")
