@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import seeded_hash
-from tallyloom.operators.dense_ids import ordinals
+from tallyloom.operators.dense_ids import SMALL_KEY_SET, ordinals
+from tallyloom.runtime import materialize
 
 _HASH_RANGE = 1 << 32
 
@@ -57,7 +58,12 @@ def row_holdout_split(
     if size >= counts["n"]:
         raise ValueError(f"hold-out of {size} rows leaves no training row out of {counts['n']}")
     keyed = matrix.select("user", "item", "rating", seeded_hash(seed, "user", "item").alias("_h"))
-    numbered = ordinals(keyed, ["_h", "user", "item"], "_ord")
+    if counts["n"] <= SMALL_KEY_SET:
+        # A checked-small matrix is numbered in one ordered task.
+        order = Window.orderBy("_h", "user", "item")
+        numbered = materialize(keyed.withColumn("_ord", F.row_number().over(order)))
+    else:
+        numbered = ordinals(keyed, ["_h", "user", "item"], "_ord")
     split = F.when(F.col("_ord") <= size, "test").otherwise("train")
     return numbered.select("user", "item", "rating", split.alias("split"))
 
