@@ -90,7 +90,8 @@ def approx_nearest_users(
 
     Each user's centred ratings become an L2-normalised vector over all
     items; users hashed apart in every table are never compared, which is
-    what makes the search sub-quadratic and approximate.  Similarity here is
+    what makes the search sub-quadratic and approximate.  Users whose centred
+    ratings are all zero have no defined cosine and get no neighbours.  Similarity here is
     the cosine over all items (unrated as zero), from the Euclidean distance
     of unit vectors.
     """
@@ -102,7 +103,15 @@ def approx_nearest_users(
     )
 
     def vectors(df: DataFrame, name: str) -> DataFrame:
-        dense = df.groupBy("user").agg(F.map_from_entries(F.collect_list(F.struct("item", "centered"))).alias("m"))
+        # A constant rater has a zero vector and no defined cosine: left out.
+        dense = (
+            df.groupBy("user")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("item", "centered"))).alias("m"),
+                F.sum(F.col("centered") * F.col("centered")).alias("_ss"),
+            )
+            .where(F.col("_ss") >= F.lit(1e-12))
+        )
         arr = F.transform(F.sequence(F.lit(1), F.lit(n_items)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
         out = dense.select(F.col("user").alias(name), array_to_vector(arr).alias("raw"))
         return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(out)

@@ -55,3 +55,43 @@ def test_top_merchants_within_tolerance(spark, folder):
             assert text in full
         if c < c150 - 0.002 * n:
             assert text not in full
+
+
+def test_lsh_neighbours_score_exactly_and_find_most(spark, folder):
+    import numpy as np
+
+    from tallyloom.recommenders import neighbors, splits
+
+    split = splits.user_holdout_split(tasks._matrix(tasks._x(spark, folder)))
+    query, train = neighbors.query_and_candidates(split)
+    got = approx.approx_nearest_users(query, train, nn=5, num_tables=8, max_distance=1.2).collect()
+
+    def vectors(df):
+        out = {}
+        for r in df.select("user", "item", "centered").collect():
+            out.setdefault(r["user"], {})[r["item"]] = r["centered"]
+        return out
+
+    q, t = vectors(query), vectors(train)
+    n_items = max(max(v) for v in list(q.values()) + list(t.values()))
+
+    def unit(v):
+        a = np.zeros(n_items)
+        for i, c in v.items():
+            a[i - 1] = c
+        return a / np.linalg.norm(a)
+
+    def defined(vs):
+        return {u: unit(v) for u, v in vs.items() if sum(c * c for c in v.values()) >= 1e-12}
+
+    qu, tu = defined(q), defined(t)
+    for r in got:
+        assert r["similarity"] == pytest.approx(float(qu[r["user"]] @ tu[r["other"]]), abs=1e-6)
+    found = {(r["user"], r["other"]) for r in got}
+    hits = total = 0
+    for u, a in qu.items():
+        scores = sorted(((float(a @ b), o) for o, b in tu.items() if o != u), reverse=True)[:5]
+        best = {o for s, o in scores if s > 0}
+        hits += len(best & {o for (uu, o) in found if uu == u})
+        total += len(best)
+    assert total and hits / total > 0.5
