@@ -543,7 +543,8 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
     mean = train.agg(F.avg("rating")).first()[0]
     scored = test.join(preds.select("user", "item", "prediction"), ["user", "item"], "left")
     err = F.col("prediction") - F.col("rating")
-    base = F.lit(mean) - F.col("rating")
+    # The baseline is scored on the same pairs as the model.
+    base = F.when(F.col("prediction").isNotNull(), F.lit(mean) - F.col("rating"))
     return scored.agg(
         F.lit(train.count()).cast("long").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
