@@ -34,6 +34,8 @@ SIM_SCHEMA = "method string, user int, other int, similarity double, co_rated lo
 
 
 MIN_TILE_USERS = 200
+# Cells per dense tile matrix (users x items); about 32 MB of doubles.
+TILE_CELLS = 4_000_000
 
 
 def _tiles(n_users: int, tile_users: int) -> int:
@@ -49,7 +51,7 @@ def _tile_size(n_query: int, n_cand: int, tile_users: int, target_tasks: int) ->
     size = tile_users
     while size > MIN_TILE_USERS and _tiles(n_query, size) * _tiles(n_cand, size) < target_tasks:
         size = max(MIN_TILE_USERS, size // 2)
-    return size
+    return min(size, tile_users)
 
 
 def similarities(
@@ -69,7 +71,10 @@ def similarities(
     methods = tuple(methods)
     n_query = query.select("user").distinct().count()
     n_cand = candidates.select("user").distinct().count()
+    n_items = query.select("item").union(candidates.select("item")).distinct().count()
     target = 2 * query.sparkSession.sparkContext.defaultParallelism
+    # Wide item catalogues shrink the tiles so each matrix stays in budget.
+    tile_users = max(1, min(tile_users, TILE_CELLS // max(1, n_items)))
     size = _tile_size(n_query, n_cand, tile_users, target)
     nq, nt = _tiles(n_query, size), _tiles(n_cand, size)
     # Fresh aliases: both sides usually derive from one split, and shared
