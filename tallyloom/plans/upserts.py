@@ -36,9 +36,9 @@ def _visits(ledger: DataFrame, active: DataFrame, first_locations: DataFrame) ->
 
 def write_ratings_table(ratings: DataFrame, table_dir: str) -> None:
     """Write ``(member_id, brand_code, rating)`` bucketed by member, replacing the table."""
-    ratings.select(*RATING_KEY, "rating").withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(table_dir)
+    ratings.select(*RATING_KEY, "rating").withColumn("bucket", _bucket()).hint(
+        "rebalance", "bucket"
+    ).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
 
 def read_ratings_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -83,9 +83,9 @@ def merge_ratings(
         )
         full.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
     else:
-        rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            table_dir
-        )
+        rewritten.hint("rebalance", "bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(table_dir)
     return report
 
 

@@ -67,7 +67,10 @@ def load_quality_activity(raw: DataFrame) -> DataFrame:
 
 def write_quality_activity(activity: DataFrame, out_dir: str) -> None:
     """Write the activity table partitioned by month, replacing earlier output."""
-    activity.write.mode("overwrite").partitionBy("activity_month").parquet(out_dir)
+    # Rows of a month land together; adaptive execution splits large months.
+    activity.hint("rebalance", "activity_month").write.mode("overwrite").partitionBy(
+        "activity_month"
+    ).parquet(out_dir)
 
 
 def load_customer_detail(raw: DataFrame) -> DataFrame:
