@@ -59,6 +59,13 @@ class Extracts:
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from these extracts, built once per ``Extracts`` object."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
 
     def raw(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.folder, name, self.fmt)

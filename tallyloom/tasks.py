@@ -324,11 +324,14 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matrix(x: Extracts) -> DataFrame:
-    return materialize(matrix.rating_matrix(_brand_ratings(x).select("user", "item", "rating")))
+    return x.derived(
+        "rating_matrix",
+        lambda: materialize(matrix.rating_matrix(_brand_ratings(x).select("user", "item", "rating"))),
+    )
 
 
 def _user_split(x: Extracts) -> DataFrame:
-    return materialize(splits.user_holdout_split(_matrix(x)))
+    return x.derived("user_split", lambda: materialize(splits.user_holdout_split(_matrix(x))))
 
 
 def _row_split(x: Extracts) -> DataFrame:
