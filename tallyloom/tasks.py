@@ -46,15 +46,18 @@ def _brand_ratings(x: Extracts) -> DataFrame:
 
 
 def member_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance, enrolment and attributes joined per member; repeated keys multiply rows."""
     x = _x(spark, folder)
     return cohort.member_profile(x.balance, x.enrollment, x.attributes)
 
 
 def latest_activity_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The table-wide latest activity month with its row and member counts."""
     return cohort.latest_activity_month(_x(spark, folder).activity)
 
 
 def member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Member profiles joined to their activity flags in the table-wide latest month."""
     x = _x(spark, folder)
     return cohort.member_snapshot(
         cohort.member_profile(x.balance, x.enrollment, x.attributes), x.activity
@@ -62,6 +65,7 @@ def member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis cohort: members with latest-month activity in all three member extracts."""
     return _active(_x(spark, folder))
 
 
@@ -69,10 +73,12 @@ def active_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_location_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """One partner location per code: the first delivered row."""
     return brands.first_location_per_code(_x(spark, folder).locations)
 
 
 def partner_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Active members' ledger rows at a known partner location, with its brand."""
     x = _x(spark, folder)
     return brands.partner_transactions(
         x.ledger, _active(x), brands.first_location_per_code(x.locations)
@@ -80,26 +86,32 @@ def partner_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partner_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct positive partner-earn visits of active members, nulls dropped."""
     return _partner_visits(_x(spark, folder))
 
 
 def eligible_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with at least three partner visits over at least three brands."""
     return brands.eligible_members(_partner_visits(_x(spark, folder)))
 
 
 def member_brand_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner visits per member and brand."""
     return brands.member_brand_counts(_partner_visits(_x(spark, folder)))
 
 
 def brand_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit-share rating per eligible member and brand, with dense user and item ids."""
     return _brand_ratings(_x(spark, folder))
 
 
 def rating_id_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The member-to-user and brand-to-item id maps behind the brand ratings."""
     return brands.rating_id_maps(_brand_ratings(_x(spark, folder)))
 
 
 def brand_rating_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: rating count, rating sum and whether it is ten within rounding."""
     return brands.rating_sums(_brand_ratings(_x(spark, folder)))
 
 
@@ -123,6 +135,7 @@ def ledger_quarantine(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger with re-deliveries removed and double postings collapsed to the earliest id."""
     return ledger.ledger_dedup(_x(spark, folder).ledger)
 
 
@@ -134,14 +147,17 @@ def load_account_balance(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def load_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enrolment row with boolean card flags and an unreadable-flag count."""
     return loaders.load_enrollment(_x(spark, folder).raw("enrollment"))
 
 
 def enrollment_flag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable flag values per card-flag column of the enrolment extract."""
     return loaders.flag_report(_x(spark, folder).raw("enrollment"), ENROLLMENT_FLAGS)
 
 
 def load_member_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """One attribute row per member with boolean flags."""
     return loaders.load_member_attributes(_x(spark, folder).raw("member_attributes"))
 
 
@@ -157,18 +173,22 @@ def load_quality_activity(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def load_customer_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile row with the language code trimmed and upper-cased."""
     return loaders.load_customer_detail(_x(spark, folder).detail)
 
 
 def load_proxy_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every partner location row in delivery order."""
     return loaders.load_proxy_locations(_x(spark, folder).locations)
 
 
 def load_merchant_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant rules in application order, with whether each pattern compiles."""
     return loaders.load_merchant_rules(_x(spark, folder).rules)
 
 
 def extract_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers every extract as a view; reports rows, width and first-column nulls."""
     return loaders.extract_catalog(spark, folder)
 
 
@@ -201,42 +221,51 @@ def _merchant_ratings(x: Extracts) -> DataFrame:
 
 
 def earn_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Active members' direct or partner earn postings with positive points."""
     return _earn(_x(spark, folder))
 
 
 def normalize_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical merchant text for every distinct raw description (map kept for reuse)."""
     return _merchant_map(_x(spark, folder))
 
 
 def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """The 150 most frequent cleaned descriptions among earn postings."""
     x = _x(spark, folder)
     return merchants.top_merchants(_earn(x), _merchant_map(x))
 
 
 def top_merchant_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Earn postings whose cleaned description is among the top 150."""
     return _top_tx(_x(spark, folder))
 
 
 def label_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-merchant postings labelled with their brand, generic partner prefix removed."""
     return _labelled(_x(spark, folder))
 
 
 def activity_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with 100 to 200 labelled postings, counted before deduplication."""
     return merchants.activity_band(_labelled(_x(spark, folder)))
 
 
 def band_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labelled postings of band members with their band count."""
     labelled = materialize(_labelled(_x(spark, folder)))
     return merchants.band_transactions(labelled, merchants.activity_band(labelled))
 
 
 def member_merchant_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visits per band member and merchant label, at least three."""
     labelled = materialize(_labelled(_x(spark, folder)))
     band = merchants.activity_band(labelled)
     return merchants.member_merchant_counts(merchants.band_transactions(labelled, band))
 
 
 def merchant_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit-share rating per band member and merchant, with dense ids."""
     return _merchant_ratings(_x(spark, folder))
 
 
@@ -284,14 +313,17 @@ def _wide(spark: SparkSession, folder: str, dedupe: bool) -> DataFrame:
 
 
 def member_wide_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketable card holders x postings x locations, locations not deduplicated."""
     return _wide(spark, folder, dedupe=False)
 
 
 def member_wide_view_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide member view with one location row per code."""
     return _wide(spark, folder, dedupe=True)
 
 
 def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct members at each stage of both rating branches."""
     x = _x(spark, folder)
     profile = cohort.member_profile(x.balance, x.enrollment, x.attributes)
     active = materialize(_active(x))
@@ -339,39 +371,48 @@ def _row_split(x: Extracts) -> DataFrame:
 
 
 def rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One cell per user and item of the brand ratings; repeated cells sum."""
     return _matrix(_x(spark, folder))
 
 
 def rating_matrix_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, items, stored cells, density and mean rating of the matrix."""
     return matrix.matrix_summary(_matrix(_x(spark, folder)))
 
 
 def center_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's mean rating and every rating minus it."""
     return matrix.center_ratings(_matrix(_x(spark, folder)))
 
 
 def user_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded user split: train users, and one hidden rating per test user."""
     return _user_split(_x(spark, folder))
 
 
 def row_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded row hold-out of round(0.2 x users) x 5 test rows."""
     return _row_split(_x(spark, folder))
 
 
 def popular_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity offsets per item from the training users."""
     s = _user_split(_x(spark, folder))
     return popular.popular_fit(s.where(F.col("split") == "train"))
 
 
 def popular_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity predictions for each test user's hidden rating."""
     return popular.popular_predict(_user_split(_x(spark, folder)))
 
 
 def unrated_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity predictions for every unrated user and item, fitted on all ratings."""
     return popular.unrated_predictions(_matrix(_x(spark, folder)))
 
 
 def prediction_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity predictions for users 1..9 by items 1..9, rated cells empty."""
     return popular.display_grid(_matrix(_x(spark, folder)), 9, 9)
 
 
@@ -380,18 +421,22 @@ def _similarity(spark: SparkSession, folder: str, method: str) -> DataFrame:
 
 
 def user_similarity_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity of centred ratings, test users against training users."""
     return _similarity(spark, folder, "cosine")
 
 
 def user_similarity_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Jaccard similarity of rated-item sets, test users against training users."""
     return _similarity(spark, folder, "jaccard")
 
 
 def user_similarity_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation over at least two co-rated items."""
     return _similarity(spark, folder, "pearson")
 
 
 def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test user's 50 most similar training users for all three measures."""
     query, train = neighbors.query_and_candidates(_user_split(_x(spark, folder)))
     return neighbors.nearest_users(query, train, neighbors.METHODS, nn=50)
 
@@ -401,14 +446,17 @@ def _ubcf(spark: SparkSession, folder: str, method: str) -> DataFrame:
 
 
 def ubcf_predict_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """User-based predictions from cosine neighbours for hidden ratings."""
     return _ubcf(spark, folder, "cosine")
 
 
 def ubcf_predict_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """User-based predictions from Jaccard neighbours for hidden ratings."""
     return _ubcf(spark, folder, "jaccard")
 
 
 def ubcf_predict_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """User-based predictions from Pearson neighbours for hidden ratings."""
     return _ubcf(spark, folder, "pearson")
 
 
@@ -417,6 +465,7 @@ def _truth(split: DataFrame) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity model error on the hidden ratings: RMSE, MSE, MAE and coverage."""
     s = _user_split(_x(spark, folder))
     return evaluation.prediction_accuracy(popular.popular_predict(s), _truth(s))
 
@@ -428,10 +477,12 @@ def _ubcf_accuracy(s: DataFrame) -> DataFrame:
 
 
 def ubcf_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """User-based model error for each similarity measure."""
     return _ubcf_accuracy(_user_split(_x(spark, folder)))
 
 
 def ubcf_prediction_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson user-based predictions for users 1..10 by items 1..9, fitted on all ratings."""
     return neighbors.ubcf_grid(_matrix(_x(spark, folder)), n_users=10, n_items=9, method="pearson", nn=50)
 
 
@@ -443,6 +494,7 @@ def _mf_train_rows(x: Extracts) -> DataFrame:
 
 
 def mf_tune(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated ALS error for each rank and L2 setting on the row hold-out's training rows."""
     return factorization.mf_tune(_mf_train_rows(_x(spark, folder)))
 
 
@@ -453,6 +505,7 @@ def _mf_model(x: Extracts):
 
 
 def mf_train(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS factors for every user and item seen in training, with the best setting."""
     model, _, _ = _mf_model(_x(spark, folder))
     return materialize(factorization.factor_table(model))
 
@@ -466,6 +519,7 @@ def _mf_predictions(x: Extracts) -> DataFrame:
 
 
 def mf_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS scores of the held-out pairs; cold ids get no score."""
     return _mf_predictions(_x(spark, folder))
 
 
@@ -499,6 +553,7 @@ def _read_holdout(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def triplet_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines and rating sums per split folder of written hold-out triplets."""
     return (
         _read_holdout(spark, out_dir)
         .groupBy("split")
@@ -565,6 +620,7 @@ def _mf_user_split_predictions(x: Extracts, s: DataFrame) -> DataFrame:
 
 
 def mf_user_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline-plus-factors error on the shared user split."""
     x = _x(spark, folder)
     s = _user_split(x)
     return evaluation.prediction_accuracy(_mf_user_split_predictions(x, s), _truth(s))
@@ -623,18 +679,22 @@ def merchant_map_upsert(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def approx_brand_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visiting members and exact visits per brand."""
     return approx.approx_brand_reach(_partner_visits(_x(spark, folder)))
 
 
 def approx_member_brand_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligibility screen with estimated distinct brands per member."""
     return approx.approx_member_brand_spread(_partner_visits(_x(spark, folder)))
 
 
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 150 most frequent cleaned descriptions in one pass."""
     x = _x(spark, folder)
     return approx.approx_top_merchants(_earn(x), x.rules)
 
 
 def approx_nearest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Opt-in LSH neighbours of test users among training users."""
     query, train = neighbors.query_and_candidates(_user_split(_x(spark, folder)))
     return approx.approx_nearest_users(query, train, nn=50)
