@@ -34,3 +34,30 @@ def test_hidden_ratings_do_not_leak_into_predictions(spark, data_dir):
         return out
 
     assert preds(split) == preds(changed)
+
+
+def test_triplet_files_round_trip_the_row_split(spark, data_dir, out_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    split = sorted(tuple(r) for r in tasks.row_holdout_split(spark, folder).collect())
+    back = sorted(tuple(r) for r in tasks.triplet_import(spark, folder, f"{out_dir}/a").collect())
+    assert back == split
+    lines = {r["split"]: r["lines"] for r in tasks.holdout_triplet_export(spark, folder, f"{out_dir}/b").collect()}
+    assert sum(lines.values()) == len(split)
+    assert {r["split"]: r["rejected"] for r in tasks.triplet_rejected_lines(spark, folder, f"{out_dir}/c").collect()} == {
+        "train": 0,
+        "test": 0,
+    }
+
+
+def test_factorisation_beats_its_baselines(spark, data_dir, out_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    holdout = tasks.mf_holdout_evaluation(spark, folder, out_dir).first()
+    assert holdout["n_scored"] <= holdout["n_test"] and holdout["rmse"] < holdout["baseline_rmse"]
+    split = tasks.user_holdout_split(spark, folder)
+    truth = split.where("split = 'unknown'")
+    known = split.where("split = 'known'").groupBy("user").agg(F.avg("rating").alias("prediction"))
+    from tallyloom.recommenders import evaluation
+
+    by_mean = evaluation.prediction_accuracy(truth.select("user", "item").join(known, "user"), truth).first()
+    mf = tasks.mf_user_split_accuracy(spark, folder).first()
+    assert mf["n_truth"] == by_mean["n_truth"] and mf["rmse"] < by_mean["rmse"]
