@@ -26,6 +26,40 @@ def _bucket(col: str = "member_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_in_buckets(
+    spark: SparkSession, table_dir: str, changes: DataFrame, replace_keys: list[str]
+) -> None:
+    """Replace the rows matching ``changes`` on ``replace_keys``, rewriting only touched buckets.
+
+    The table is partitioned by a hash bucket of ``member_id``.  Rows of the
+    touched buckets whose ``replace_keys`` appear in ``changes`` are replaced
+    by the changed rows; other rows and buckets are left as they are.
+    Applying the same changes twice gives the same table.
+    """
+    changes = materialize(changes.withColumn("bucket", _bucket()))
+    if changes.isEmpty():
+        return
+    current = _read_or_none(spark, table_dir)
+    if current is None:
+        changes.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+        return
+    touched = current.join(changes.select("bucket").distinct(), "bucket", "left_semi")
+    kept = touched.join(changes.select(*replace_keys).distinct(), replace_keys, "left_anti")
+    merged = materialize(kept.unionByName(changes.select(*current.columns)))
+    merged.hint("rebalance", "bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(table_dir)
+
+
 def _ratings(visits: DataFrame) -> DataFrame:
     return brands.brand_shares(brands.member_brand_counts(visits), brands.eligible_members(visits))
 
