@@ -60,7 +60,9 @@ def tile_similarities(q: pd.DataFrame, t: pd.DataFrame, methods, top_k: int | No
             else:
                 raise ValueError(f"unknown similarity {method!r}")
             if top_k is not None:
-                ok = ok & (np.round(sim, DIGITS) > 0)
+                # Raw > 0 keeps every pair whose rounded similarity can be
+                # positive; the final ranking rounds and filters exactly.
+                ok = ok & (sim > 0)
                 ok = _best_per_row(np.where(ok, sim, -np.inf), ok, top_k)
             i, j = np.nonzero(ok)
             out.append(
