@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import scaled_round
-from tallyloom.operators.dense_ids import dense_ids, id_map
+from tallyloom.operators.dense_ids import dense_ids
 from tallyloom.runtime import materialize
 from tallyloom.operators.first_per_key import first_per_key
 from tallyloom.operators.lookup import bounded_broadcast
@@ -183,7 +183,6 @@ __all__ = [
     "brand_shares",
     "eligible_members",
     "first_location_per_code",
-    "id_map",
     "member_brand_counts",
     "partner_transactions",
     "partner_visits",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import parse_flag
 from tallyloom.sources.schemas import SCHEMAS

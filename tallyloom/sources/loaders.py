@@ -16,7 +16,6 @@ from tallyloom.sources.extracts import (
     ACTIVITY_FLAGS,
     ATTRIBUTE_FLAGS,
     ENROLLMENT_FLAGS,
-    Extracts,
     read_extract,
     with_flags,
 )
@@ -134,7 +133,6 @@ def extract_catalog(spark: SparkSession, folder: str, names: list[str] | None =
 
 
 __all__ = [
-    "Extracts",
     "extract_catalog",
     "flag_report",
     "load_account_balance",

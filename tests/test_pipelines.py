@@ -6,7 +6,6 @@ All members, locations and postings below are made up for the test.
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.plans import brands, cohort, merchants, wide_view
 from tallyloom.sources import loaders

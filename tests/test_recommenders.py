@@ -1,7 +1,6 @@
 """Recommenders on a 4-user, 4-item matrix whose values were worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.recommenders import evaluation, matrix, neighbors, popular, splits
 

@@ -1,6 +1,5 @@
 import re
 
-from pyspark.sql import functions as F
 
 from tallyloom.plans.merchants import normalize_merchants
 from tallyloom.sources.loaders import load_merchant_rules
