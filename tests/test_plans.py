@@ -30,3 +30,17 @@ def test_merchant_path_has_no_python(spark, data_dir):
 def test_wide_view_has_no_cartesian_product(spark, data_dir):
     plan = _plan(tasks.member_wide_view(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rule_chain_is_evaluated_once(spark, data_dir):
+    from tallyloom.plans.merchants import normalize_merchants
+    from tallyloom.sources.extracts import Extracts
+
+    x = Extracts(spark, os.path.join(data_dir, "sf0.001"))
+    n_rules = x.rules.count()
+    df = normalize_merchants(x.ledger, x.rules)
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    # Once per distinct description, in the aggregate's result expression.
+    assert plan.count("regexp_replace(") == n_rules
+    assert "PushedFilters: [IsNotNull(description)]" in plan
