@@ -122,7 +122,7 @@ def parse(html: str) -> tuple[Node, str]:
         elif tag not in VOID and len(open_nodes) < MAX_DEPTH:
             open_nodes.append(node)
     if at < len(html):
-        open_nodes[-1].children.append(unescape(html[at:]))
+        open_nodes[-1].children.append(unescape(html[at:].partition("<!--")[0]))
     return root, "\n".join(styles)
 
 

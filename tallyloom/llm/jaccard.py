@@ -30,7 +30,8 @@ WORDS = 5
 PERCENT = 75
 # Counters of n-gram frequency: they only set the order, so sharing one costs no link.
 COUNTERS, SLICE = 1 << 21, 1 << 11
-CHAIN_ROUNDS = 2
+# Rounds of chains, and how many of its rarest shared n-grams find a document a partner in each.
+CHAIN_ROUNDS, PARTNERS = 2, 8
 # N-grams are counted by this many ranges of their hashes.
 SPREAD = 64
 
@@ -180,8 +181,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     met = (_entries(docs, classes.ravel(), percent)
            .withColumns({"before": F.lag("doc_id").over(by_gram), "after": F.lead("doc_id").over(by_gram)})
            .where("before is not null or after is not null").drop("before", "after"))
-    met.join(sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").write.parquet(f"{folder}/met")
-    met = spark.read.schema(ENTRY).parquet(f"{folder}/met")
+    in_order = Window.partitionBy("doc_id").orderBy("place", "gram")
+    (met.join(sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+     .withColumn("turn", F.row_number().over(in_order)).write.parquet(f"{folder}/met"))
+    met = spark.read.schema(f"{ENTRY}, turn int").parquet(f"{folder}/met")
     docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(f"{folder}/texts")
     texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
 
@@ -212,7 +215,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = (grouped().withColumns({
             "other": F.lag("doc_id").over(chain), "other_size": F.lag("size").over(chain),
             "other_place": F.lag("place").over(chain), "other_component": F.lag("component").over(chain),
-        }).where("component != other_component"))
+        }).where((F.col("turn") <= PARTNERS) & (F.col("component") != F.col("other_component"))))
         groups = connected_components(verify(pairs, f"chain-{number}"))
     # A pair across groups has a side outside its n-gram's main group.
     now = grouped()

@@ -30,8 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Uncompressed payload per shard, and compressed bytes after which a file is complete.
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 32 << 20
 FILE_BYTES = 64 << 20
+# Larger archives have larger shards, each of several files.
+MOST_SHARDS = 10_000
 # Ids looked at per shard to place its borders.
 BORDER_IDS = 64
 
@@ -113,7 +115,7 @@ def write_warc(pages: DataFrame, folder: str, date: datetime = datetime(2000, 1,
     records = pages.select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     slim = records.select("page_id", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
     total, size = slim.agg(F.count("*"), F.sum("size")).first()
-    borders = shard_borders(slim.select("page_id"), max(1, -(-(size or 0) // shard_bytes)), total)
+    borders = shard_borders(slim.select("page_id"), min(MOST_SHARDS, max(1, -(-(size or 0) // shard_bytes))), total)
 
     sharing = slim.where(F.col("size") >= revisit_bytes).select("page_id", "digest")
     firsts = (sharing.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
