@@ -8,6 +8,7 @@ machine-local temporary folder, so results survive the loss of any executor.
 from __future__ import annotations
 
 import uuid
+from hashlib import md5
 from types import ModuleType
 
 from pyspark import cloudpickle
@@ -26,9 +27,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Default output folder for a named job, under the shared folder."""
-    return f"{shared_dir(spark)}/tallyloom/{name}"
+def output_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Default output folder of a named job over the delivery in ``folder``.
+
+    It lies under the shared folder; each delivery has outputs of its own.
+    """
+    path = folder.rstrip("/")
+    delivery = f"{path.rpartition('/')[2]}-{md5(path.encode()).hexdigest()[:8]}"
+    return f"{shared_dir(spark)}/tallyloom/{delivery}/{name}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

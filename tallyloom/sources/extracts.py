@@ -25,19 +25,22 @@ def read_extract(
     folder: str,
     name: str,
     fmt: str = "parquet",
-    null_value: str | None = None,
+    null_value: str = "NA",
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read one extract by name with its declared schema."""
+    """Read one extract by name with its declared schema.
+
+    In CSV, ``null_value`` stands for null.  Files are split between tasks
+    unless their texts may hold ``line_breaks``.
+    """
     schema = SCHEMAS[name]
     path = extract_path(folder, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        reader = spark.read.schema(schema).option("header", True).option("multiLine", True)
+        reader = spark.read.schema(schema).option("header", True).option("multiLine", line_breaks)
         reader = reader.option("escape", '"').option("mode", "PERMISSIVE")
-        if null_value is not None:
-            reader = reader.option("nullValue", null_value)
-        return reader.csv(path)
+        return reader.option("nullValue", null_value).csv(path)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 

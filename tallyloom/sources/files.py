@@ -23,6 +23,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        # Text keeps its outer spaces.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -34,6 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)  # text may hold line breaks
         .option("mode", "FAILFAST")
         .csv(path)
     )

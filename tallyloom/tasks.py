@@ -119,7 +119,7 @@ def brand_rating_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ledger_tables(spark: SparkSession, folder: str, out_dir: str | None, name: str) -> str:
-    out = out_dir or output_dir(spark, name)
+    out = out_dir or output_dir(spark, name, folder)
     ledger.write_ledger_tables(_x(spark, folder).ledger, out)
     return out
 
@@ -141,7 +141,7 @@ def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_account_balance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the one-row-per-member balance table and return it."""
-    out = out_dir or output_dir(spark, "account_balance")
+    out = out_dir or output_dir(spark, "account_balance", folder)
     loaders.load_account_balance(_x(spark, folder).balance).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -163,7 +163,7 @@ def load_member_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_quality_activity(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the activity table partitioned by month and return it."""
-    out = out_dir or output_dir(spark, "quality_activity")
+    out = out_dir or output_dir(spark, "quality_activity", folder)
     loaders.write_quality_activity(
         loaders.load_quality_activity(_x(spark, folder).raw("quality_activity")), out
     )
@@ -271,14 +271,14 @@ def merchant_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_ratings_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the merchant ratings as headed CSV and return the rows read back."""
-    out = out_dir or output_dir(spark, "merchant_ratings_csv")
+    out = out_dir or output_dir(spark, "merchant_ratings_csv", folder)
     files.write_csv(_merchant_ratings(_x(spark, folder)), out)
     return files.read_csv(spark, out, MERCHANT_RATING_SCHEMA)
 
 
 def merchant_rating_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: raw extracts -> merchant ratings, exported as a headed CSV folder."""
-    return merchant_ratings_export(spark, folder, out_dir or output_dir(spark, "merchant_rating_job"))
+    return merchant_ratings_export(spark, folder, out_dir or output_dir(spark, "merchant_rating_job", folder))
 
 
 # -- end-to-end brand job and exports ------------------------------------
@@ -286,14 +286,14 @@ def merchant_rating_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 def brand_rating_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: raw extracts -> brand ratings, written as a parquet table (replaced on rerun)."""
-    out = out_dir or output_dir(spark, "brand_rating_job")
+    out = out_dir or output_dir(spark, "brand_rating_job", folder)
     _brand_ratings(_x(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def brand_ratings_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the brand ratings as space-separated triplets; return them read back by position."""
-    out = out_dir or output_dir(spark, "brand_ratings_triplets")
+    out = out_dir or output_dir(spark, "brand_ratings_triplets", folder)
     files.write_triplets(_brand_ratings(_x(spark, folder)), out)
     return files.read_triplets(spark, out).where(~F.col("_rejected")).drop("_rejected")
 
@@ -525,7 +525,7 @@ def mf_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write test-pair predictions with their keys; return them read back."""
-    out = out_dir or output_dir(spark, "mf_predictions")
+    out = out_dir or output_dir(spark, "mf_predictions", folder)
     files.write_predictions(_mf_predictions(_x(spark, folder)), out)
     return files.read_predictions(spark, out).where(~F.col("_rejected")).drop("_rejected")
 
@@ -539,7 +539,7 @@ def _export_holdout(x: Extracts, out_dir: str) -> DataFrame:
 
 def holdout_triplet_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the row hold-out as train and test triplet folders; report lines and rating sums."""
-    out = out_dir or output_dir(spark, "holdout_triplet_export")
+    out = out_dir or output_dir(spark, "holdout_triplet_export", folder)
     _export_holdout(_x(spark, folder), out)
     return triplet_summary(spark, out)
 
@@ -563,14 +563,14 @@ def triplet_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def triplet_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the hold-out triplet folders, then read them back by position into typed rows."""
-    out = out_dir or output_dir(spark, "triplet_import")
+    out = out_dir or output_dir(spark, "triplet_import", folder)
     _export_holdout(_x(spark, folder), out)
     return _read_holdout(spark, out).where(~F.col("_rejected")).drop("_rejected")
 
 
 def triplet_rejected_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the hold-out triplet folders, then count the lines rejected when reading them back."""
-    out = out_dir or output_dir(spark, "triplet_rejected_lines")
+    out = out_dir or output_dir(spark, "triplet_rejected_lines", folder)
     _export_holdout(_x(spark, folder), out)
     return triplet_rejects(spark, out)
 
@@ -586,7 +586,7 @@ def triplet_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Row hold-out, triplet files, tuning, training, keyed scoring and error, in one run."""
-    out = out_dir or output_dir(spark, "mf_holdout_evaluation")
+    out = out_dir or output_dir(spark, "mf_holdout_evaluation", folder)
     x = _x(spark, folder)
     _export_holdout(x, f"{out}/triplets")
     rows = _read_holdout(spark, f"{out}/triplets").where(~F.col("_rejected"))
@@ -649,7 +649,7 @@ UPSERT_CUTOFF = "2025-01-01 00:00:00"
 
 def brand_ratings_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Initial ratings table from postings before the cutoff, then a merge of the later ones."""
-    out = out_dir or output_dir(spark, "brand_ratings_upsert")
+    out = out_dir or output_dir(spark, "brand_ratings_upsert", folder)
     x = _x(spark, folder)
     active = materialize(_active(x))
     first = materialize(brands.first_location_per_code(x.locations))
@@ -659,7 +659,7 @@ def brand_ratings_upsert(spark: SparkSession, folder: str, out_dir: str | None =
 
 def brand_ratings_upsert_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rows inserted, updated and deleted by the merge of postings after the cutoff."""
-    out = out_dir or output_dir(spark, "brand_ratings_upsert_report")
+    out = out_dir or output_dir(spark, "brand_ratings_upsert_report", folder)
     x = _x(spark, folder)
     active = materialize(_active(x))
     first = materialize(brands.first_location_per_code(x.locations))
@@ -669,7 +669,7 @@ def brand_ratings_upsert_report(spark: SparkSession, folder: str, out_dir: str |
 
 def merchant_map_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Persistent merchant map: built before the cutoff, extended with later descriptions."""
-    out = out_dir or output_dir(spark, "merchant_map")
+    out = out_dir or output_dir(spark, "merchant_map", folder)
     x = _x(spark, folder)
     table, _ = upserts.merchant_map_upsert(spark, x.ledger, x.rules, UPSERT_CUTOFF, out)
     return table
