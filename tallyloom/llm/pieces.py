@@ -23,7 +23,8 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -189,37 +190,41 @@ class PieceModel:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
-_loaded: dict[bytes, PieceModel] = {}
-
-
-def load(content: bytes) -> PieceModel:
-    """The model, built once per Python worker."""
-    if content not in _loaded:
-        _loaded[content] = PieceModel(content)
-    return _loaded[content]
-
-
 def read_model(path: str) -> bytes:
     """Content of a model file next to the program that starts the job; it travels with the tasks."""
     with open(path, "rb") as file:
         return file.read()
 
 
+def _shared(model: bytes) -> Broadcast:
+    """The content of the model's file, for all tasks."""
+    return SparkSession.active().sparkContext.broadcast(model)
+
+
+def _built(shared: Broadcast) -> PieceModel:
+    """The model; it stays with the broadcast, which a Python worker keeps from task to task."""
+    if not hasattr(shared, "piece_model"):
+        shared.piece_model = PieceModel(shared.value)
+    return shared.piece_model
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids (array<int>) of each whole text; an empty array for null."""
+    shared = _shared(model)
 
     @F.pandas_udf("array<int>")
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(load(model).encode)
+        return texts.map(_built(shared).encode)
 
     return run(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
     """Text of each array of piece ids; "" for null."""
+    shared = _shared(model)
 
     @F.pandas_udf("string")
     def run(rows: pd.Series) -> pd.Series:
-        return rows.map(load(model).decode)
+        return rows.map(_built(shared).decode)
 
     return run(ids)

@@ -38,7 +38,7 @@ TEXTS = ["", " ", "  a  b ", "a\nb\tc", "梦想 hello😀", "isn't 3.5%!!! a_b,c
 
 def test_pieces_equal_the_models_own_encoder(spark):
     content = pieces.read_model(jobs.piece_model_path())
-    library, model = SentencePieceProcessor(model_proto=content), pieces.load(content)
+    library, model = SentencePieceProcessor(model_proto=content), pieces.PieceModel(content)
     for text in TEXTS:
         ids = model.encode(text)
         assert ids.tolist() == library.encode(text)
@@ -50,7 +50,7 @@ def test_pieces_equal_the_models_own_encoder(spark):
 
 
 def test_unigram_segmentation_has_the_best_score():
-    model = pieces.load(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)))
+    model = pieces.PieceModel(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)))
     scores = {"a": -3.0, "b": -3.0, "ab": -4.0, "aba": -8.5, "ba": -3.5}
 
     class Small(pieces.PieceModel):
