@@ -1,8 +1,7 @@
 """Global ranks without funnelling rows through one partition.
 
 A window ``dense_rank()`` without ``partitionBy`` moves every row to a single
-task.  Small key sets (checked against ``SMALL_KEY_SET``) are ranked that
-way on purpose and broadcast; larger ones are range-partitioned, sorted within each partition and
+task.  Here keys are range-partitioned, sorted within each partition and
 numbered locally; a prefix sum over the (few) per-partition counts turns
 local positions into global ones.  Range bounds are sampled, so the numbered
 rows are checkpointed into the shared folder before anything reads them
@@ -14,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.lookup import bounded_broadcast
 from tallyloom.runtime import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -68,11 +68,6 @@ def ordinals(
     )
 
 
-# Up to this many distinct keys, ids are ranked in one task per key column
-# and the id maps are broadcast; beyond it the range-partitioned path runs.
-SMALL_KEY_SET = 1_000_000
-
-
 def id_maps(
     df: DataFrame, keys: dict[str, str], num_partitions: int | None = None
 ) -> dict[str, DataFrame]:
@@ -80,8 +75,7 @@ def id_maps(
 
     ``keys`` maps a key column of ``df`` to its id column name.  Returns, per
     key column, a DataFrame ``(key, id)`` over the distinct non-null values,
-    ids ascending with the binary order of the key text.  ``df`` should be
-    materialised: its keys are counted before they are numbered.
+    ids ascending with the binary order of the key text.
     """
     names = list(keys)
     stacked = None
@@ -92,19 +86,15 @@ def id_maps(
             .distinct()
         )
         stacked = part if stacked is None else stacked.unionByName(part)
-    small = stacked.limit(SMALL_KEY_SET + 1).count() <= SMALL_KEY_SET
-    if small:
-        rank = F.row_number().over(Window.partitionBy("_kind").orderBy("_key"))
-        ranked = materialize(stacked.withColumn("_id", rank.cast("long")))
-    else:
-        ranked = ordinals(stacked, ["_key"], "_id", group_col="_kind", num_partitions=num_partitions)
+    ranked = ordinals(stacked, ["_key"], "_id", group_col="_kind", num_partitions=num_partitions)
     out = {}
     for i, k in enumerate(names):
         key_type = df.schema[k].dataType
         m = ranked.where(F.col("_kind") == i).select(
             F.col("_key").cast(key_type).alias(k), F.col("_id").cast("int").alias(keys[k])
         )
-        out[k] = F.broadcast(m) if small else m
+        # A short map spares its table a shuffle by a key with few values.
+        out[k] = bounded_broadcast(m)
     return out
 
 

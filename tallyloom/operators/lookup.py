@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a dimension is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes under which a lookup table is shipped whole to every task.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+def table_bytes(df: DataFrame) -> int:
+    """Size of all values as text, plus eight bytes for each."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8 for c in df.columns]
+    return df.agg(F.sum(sum(sizes, F.lit(0)).cast("long"))).first()[0] or 0
 
-    The row count is checked with a job over ``df``; beyond the limit the
-    table is returned unhinted, and the join falls back to a shuffle (which
-    adaptive execution may still turn into a broadcast from runtime sizes).
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` hinted for broadcast when its values take at most ``max_bytes``.
+
+    The size is measured by a job over ``df``; a larger table is returned
+    unhinted, and the join falls back to a shuffle (which adaptive execution
+    may still turn into a broadcast from runtime sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df

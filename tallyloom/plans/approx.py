@@ -17,11 +17,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import apply_rules
-from tallyloom.runtime import ship_by_value
+from tallyloom.runtime import materialize, ship_by_value
 from tallyloom.sources.loaders import ordered_rules
 
 LG_CONFIG_K = 12
@@ -79,59 +79,49 @@ def approx_top_merchants(earn: DataFrame, rules: DataFrame, top_n: int = 150, k:
 
 
 def approx_nearest_users(
-    query: DataFrame,
-    candidates: DataFrame,
-    nn: int = 50,
-    bucket_length: float = 1.0,
-    num_tables: int = 4,
-    max_distance: float = 1.0,
+    query: DataFrame, candidates: DataFrame, nn: int = 50, bits: int = 8, tables: int = 32
 ) -> DataFrame:
-    """Opt-in approximate cosine neighbours by random-projection LSH.
-
-    Each user's centred ratings become an L2-normalised vector over all
-    items; users hashed apart in every table are never compared, which is
-    what makes the search sub-quadratic and approximate.  Users whose centred
-    ratings are all zero have no defined cosine and get no neighbours.  Similarity here is
-    the cosine over all items (unrated as zero), from the Euclidean distance
-    of unit vectors.
-    """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, Normalizer
-    from pyspark.ml.functions import array_to_vector
+    """Opt-in approximate cosine neighbours: (user, other, similarity, pos), up to ``nn`` per user.
 
-    n_items = max(
-        query.agg(F.max("item")).first()[0] or 0, candidates.agg(F.max("item")).first()[0] or 0
-    )
+    In each of ``tables`` tables a user's centred ratings are summed under
+    ``bits`` random signs per item; the signs of these sums name the bucket.
+    Two users are compared if they share a bucket in some table, which similar
+    ones do most often.  A bit more halves the pairs compared per table, so
+    ``bits`` should grow with the logarithm of the number of users.
+
+    Similarity is the cosine over all items, unrated ones counting as zero;
+    only positive ones are returned.  Users whose centred ratings are all zero
+    have no defined cosine and get no neighbours.
+    """
 
     def vectors(df: DataFrame, name: str) -> DataFrame:
+        rated = df.groupBy("user").agg(
+            F.map_from_entries(F.collect_list(F.struct("item", "centered"))).alias("rated"),
+            F.sqrt(F.sum(F.col("centered") * F.col("centered"))).alias("norm"),
+        )
         # A constant rater has a zero vector and no defined cosine: left out.
-        dense = (
-            df.groupBy("user")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("item", "centered"))).alias("m"),
-                F.sum(F.col("centered") * F.col("centered")).alias("_ss"),
-            )
-            .where(F.col("_ss") >= F.lit(1e-12))
+        return rated.where("norm >= 1e-6").select(
+            F.col("user").alias(name), F.transform_values("rated", lambda _, v: v / F.col("norm")).alias(f"{name}_rated")
         )
-        arr = F.transform(F.sequence(F.lit(1), F.lit(n_items)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-        out = dense.select(F.col("user").alias(name), array_to_vector(arr).alias("raw"))
-        return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(out)
-
-    q, t = vectors(query, "user"), vectors(candidates, "other")
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="features", outputCol="hashes", bucketLength=bucket_length, numHashTables=num_tables, seed=7
-    ).fit(t)
-    pairs = lsh.approxSimilarityJoin(q, t, max_distance, distCol="dist").select(
-        F.col("datasetA.user").alias("user"),
-        F.col("datasetB.other").alias("other"),
-        (F.lit(1.0) - F.col("dist") * F.col("dist") / F.lit(2.0)).alias("similarity"),
-    )
-    pairs = pairs.where((F.col("user") != F.col("other")) & (F.col("similarity") > 0))
-    w = Window.partitionBy("user").orderBy(F.col("similarity").desc(), F.col("other").asc())
-    return (
-        pairs.withColumn("similarity", F.round("similarity", 9))
-        .withColumn("pos", F.row_number().over(w).cast("int"))
-        .where(F.col("pos") <= nn)
+
+    def sign(table: Column, bit: Column) -> Column:
+        signed = F.transform(F.map_entries("rated"), lambda e: e["value"] * (F.pmod(F.xxhash64(e["key"], table, bit), F.lit(2)) * 2 - 1))
+        return F.when(F.aggregate(signed, F.lit(0.0), lambda total, v: total + v) > 0, "1").otherwise("0")
+
+    def buckets(df: DataFrame, name: str) -> DataFrame:
+        numbers = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+        key = lambda table: F.array_join(F.transform(numbers(bits), lambda bit: sign(table, bit)), "")
+        rated = df.withColumnRenamed(f"{name}_rated", "rated")
+        return rated.select(name, F.posexplode(F.transform(numbers(tables), key)).alias("table", "bucket"))
+
+    users, others = materialize(vectors(query, "user")), materialize(vectors(candidates, "other"))
+    pairs = buckets(users, "user").join(buckets(others, "other"), ["table", "bucket"]).where("user != other").select("user", "other").distinct()
+    shared = F.transform(F.map_entries("user_rated"), lambda e: e["value"] * F.coalesce(F.try_element_at("other_rated", e["key"]), F.lit(0.0)))
+    scored = pairs.join(users, "user").join(others, "other").select(
+        "user", "other", F.round(F.aggregate(shared, F.lit(0.0), lambda total, v: total + v), 9).alias("similarity")
     )
+    nearest = Window.partitionBy("user").orderBy(F.col("similarity").desc(), F.col("other").asc())
+    return scored.where("similarity > 0").withColumn("pos", F.row_number().over(nearest).cast("int")).where(F.col("pos") <= nn)
 
 
 def _ship() -> None:

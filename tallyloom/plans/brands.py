@@ -2,10 +2,10 @@
 
 ledger ⋉ active members ⋈ first location per code → partner transactions →
 distinct earn visits → per-member totals and per-brand counts → visit-share
-ratings with dense user and item ids.  Every aggregation is map-side combined
-before its shuffle, so the pooled accounts that dominate the ledger never
-land whole in one task; the location lookup is broadcast only after its size
-is checked.
+ratings with dense user and item ids.  Pooled accounts hold a large part of the
+ledger, so postings are spread over all visit columns before anything is counted,
+and counts per member are made from counts per member and brand; no account lands
+whole in one task.  The location lookup is broadcast only after its size is checked.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ def partner_visits(
         partner_tx.where((F.col("points") > 0) & (F.col("point_type_id") == partner_type))
         .select(*VISIT_COLUMNS)
         .na.drop("any")
+        # Otherwise the cohort join's partitioning by member would serve for the distinct too.
+        .repartition(*VISIT_COLUMNS)
         .distinct()
     )
 
@@ -58,11 +60,9 @@ def partner_visits(
 def eligible_members(visits: DataFrame, min_visits: int = 3, min_brands: int = 3) -> DataFrame:
     """Members with at least ``min_visits`` visits over at least ``min_brands`` brands."""
     return (
-        visits.groupBy("member_id")
-        .agg(
-            F.count(F.lit(1)).alias("tot"),
-            F.count_distinct("brand_code").alias("brands"),
-        )
+        member_brand_counts(visits)
+        .groupBy("member_id")
+        .agg(F.sum("brand_visits").alias("tot"), F.count("brand_code").alias("brands"))
         .where((F.col("tot") >= min_visits) & (F.col("brands") >= min_brands))
     )
 

@@ -11,12 +11,15 @@ appended; existing entries are never rewritten.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans import brands
 from tallyloom.plans.merchants import normalize_merchants
 from tallyloom.runtime import materialize
+from tallyloom.sources.loaders import ordered_rules
 
 BUCKETS = 64
 RATING_KEY = ["member_id", "brand_code"]
@@ -31,7 +34,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -158,6 +163,23 @@ def extend_merchant_map(spark: SparkSession, map_dir: str, descriptions: DataFra
     return n
 
 
+def kept_merchant_map(spark: SparkSession, descriptions: DataFrame, rules: DataFrame, maps_dir: str) -> DataFrame:
+    """Canonical text of all ``descriptions``, from the map kept for these rules under ``maps_dir``.
+
+    Only descriptions that the map lacks are cleaned, and added to it.  Other
+    rules have a map of their own.
+    """
+    chain = md5(repr(ordered_rules(rules)).encode()).hexdigest()[:16]
+    map_dir, schema = f"{maps_dir.rstrip('/')}/rules-{chain}", "description string, clean_description string"
+    if _read_or_none(spark, map_dir) is None:
+        write_merchant_map(normalize_merchants(descriptions, rules), map_dir)
+    else:
+        extend_merchant_map(spark, map_dir, descriptions, rules)
+    # Two jobs may have added the same description at once.
+    kept = spark.read.schema(schema).parquet(map_dir).dropDuplicates(["description"])
+    return kept.join(descriptions.select("description").distinct(), "description", "left_semi")
+
+
 def merchant_map_upsert(
     spark: SparkSession, ledger: DataFrame, rules: DataFrame, cutoff: str, map_dir: str
 ) -> tuple[DataFrame, int]:

@@ -26,14 +26,12 @@ SEED = 1
 MAX_ITER = 10
 
 
-# Ratings per ALS block: small inputs use few blocks (less scheduling), large
-# inputs spread over up to ``MAX_BLOCKS``.
+# Ratings per ALS block: the number of blocks grows with the input.
 RATINGS_PER_BLOCK = 500_000
-MAX_BLOCKS = 1000
 
 
 def als_blocks(n_ratings: int) -> int:
-    return max(2, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
+    return max(2, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
 def _als(
@@ -55,8 +53,7 @@ def _als(
         seed=seed,
         implicitPrefs=False,
         coldStartStrategy="drop",
-        # Lineage of a few iterations is short; checkpoint only long runs.
-        checkpointInterval=10 if max_iter > 20 else -1,
+        checkpointInterval=10,
     )
 
 
@@ -168,17 +165,22 @@ def _with_baseline(pairs: DataFrame, means: DataFrame, offsets: DataFrame) -> Da
     )
 
 
-def baseline_mf_fit(train: DataFrame, rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: int = SEED):
+def baseline_mf_fit(
+    train: DataFrame, setting: tuple[int, float] | None = None, max_iter: int = MAX_ITER, seed: int = SEED
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Latent factors of the residual after the popularity baseline (user mean + item offset).
 
     Returns ``(factors, means, offsets)``.  Rating shares carry strong
     per-member and per-brand levels; factorising what the baseline leaves
-    lets the factors model interactions only.
+    lets the factors model interactions only.  Without a ``setting`` (rank,
+    L2) the best one for these residuals is found first, by cross-validation
+    on ``train`` alone.
     """
     means, offsets = baseline_table(train)
-    resid = _with_baseline(train.select("user", "item", "rating"), means, offsets).select(
+    resid = materialize(_with_baseline(train.select("user", "item", "rating"), means, offsets).select(
         "user", "item", (F.col("rating") - F.col("_base")).alias("rating")
-    )
+    ))
+    rank, reg_param = setting or best_setting(mf_tune(resid, seed=seed, max_iter=max_iter))
     factors = factor_table(mf_fit(resid, rank, reg_param, max_iter, seed))
     return factors, means, offsets
 

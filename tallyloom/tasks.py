@@ -200,7 +200,8 @@ def _earn(x: Extracts) -> DataFrame:
 
 
 def _merchant_map(x: Extracts) -> DataFrame:
-    return materialize(merchants.normalize_merchants(x.ledger, x.rules))
+    maps_dir = output_dir(x.spark, "merchant_maps", x.folder)
+    return materialize(upserts.kept_merchant_map(x.spark, x.ledger, x.rules, maps_dir))
 
 
 def _top_tx(x: Extracts, top_n: int = merchants.TOP_N) -> DataFrame:
@@ -612,30 +613,27 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
     )
 
 
-def _mf_user_split_predictions(x: Extracts, s: DataFrame) -> DataFrame:
-    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(_mf_train_rows(x))))
+def _mf_user_split_predictions(s: DataFrame) -> DataFrame:
     fit_rows = materialize(s.where(F.col("split").isin("train", "known")).select("user", "item", "rating"))
-    factors, means, offsets = factorization.baseline_mf_fit(fit_rows, rank, reg)
+    factors, means, offsets = factorization.baseline_mf_fit(fit_rows)
     return factorization.baseline_mf_predict(materialize(factors), means, offsets, _truth(s))
 
 
 def mf_user_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline-plus-factors error on the shared user split."""
-    x = _x(spark, folder)
-    s = _user_split(x)
-    return evaluation.prediction_accuracy(_mf_user_split_predictions(x, s), _truth(s))
+    s = _user_split(_x(spark, folder))
+    return evaluation.prediction_accuracy(_mf_user_split_predictions(s), _truth(s))
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """One accuracy row per model on the shared user split."""
-    x = _x(spark, folder)
-    s = _user_split(x)
+    s = _user_split(_x(spark, folder))
     truth = _truth(s)
     ubcf = materialize(neighbors.ubcf_all_methods(s, nn=50))
     per_model = {"popular": popular.popular_predict(s)}
     for m in neighbors.METHODS:
         per_model[f"ubcf_{m}"] = ubcf.where(F.col("method") == m)
-    per_model["mf"] = _mf_user_split_predictions(x, s)
+    per_model["mf"] = _mf_user_split_predictions(s)
     acc = evaluation.accuracy_by_method(per_model, truth)
     return acc.select(
         F.col("method").alias("model"), "rmse", "mse", "mae", "n_scored", "coverage"

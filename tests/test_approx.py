@@ -57,14 +57,14 @@ def test_top_merchants_within_tolerance(spark, folder):
             assert text not in full
 
 
-def test_lsh_neighbours_score_exactly_and_find_most(spark, folder):
+def test_hashed_neighbours_score_exactly_and_find_most(spark, folder):
     import numpy as np
 
     from tallyloom.recommenders import neighbors, splits
 
     split = splits.user_holdout_split(tasks._matrix(tasks._x(spark, folder)))
     query, train = neighbors.query_and_candidates(split)
-    got = approx.approx_nearest_users(query, train, nn=5, num_tables=8, max_distance=1.2).collect()
+    got = approx.approx_nearest_users(query, train, nn=5).collect()
 
     def vectors(df):
         out = {}
@@ -94,4 +94,4 @@ def test_lsh_neighbours_score_exactly_and_find_most(spark, folder):
         best = {o for s, o in scores if s > 0}
         hits += len(best & {o for (uu, o) in found if uu == u})
         total += len(best)
-    assert total and hits / total > 0.5
+    assert total and hits / total > 0.75

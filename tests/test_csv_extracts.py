@@ -1,6 +1,8 @@
 import os
 
-from tallyloom.sources.extracts import Extracts, read_extract
+from tallyloom import tasks
+from tallyloom.sources.extracts import FORMAT_SETTING, Extracts, read_extract, unreadable_values
+from tallyloom.sources.schemas import SCHEMAS
 
 
 def test_headed_csv_extract_with_declared_types(spark, out_dir):
@@ -22,3 +24,27 @@ def test_headed_csv_extract_with_declared_types(spark, out_dir):
     assert ledger[1]["description"] == "CAFE, ON MAIN" and ledger[1]["points"] == 10
     assert ledger[2]["points"] is None and ledger[2]["description"] == 'SAY "HI"'
     assert str(ledger[1]["point_ts"]) == "2024-01-02 03:04:05"
+
+
+def test_values_of_another_type_are_counted(spark, out_dir):
+    # Made-up balances, two of them unreadable.
+    os.makedirs(out_dir, exist_ok=True)
+    with open(f"{out_dir}/account_balance.csv", "w") as fh:
+        fh.write("member_id,points_balance,updated_ts\nA1,ten,2024-01-02 03:04:05\nB2,NA,yesterday\nC3,7,NA\n")
+    counts = dict(unreadable_values(spark, out_dir, "account_balance").collect())
+    assert counts == {"member_id": 0, "points_balance": 1, "updated_ts": 1}
+
+
+def test_jobs_give_the_same_from_csv_and_parquet(spark, data_dir, out_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    for name in SCHEMAS:
+        writer = read_extract(spark, folder, name).write.option("header", True).option("nullValue", "NA").option("escape", '"')
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(f"{out_dir}/{name}.csv")
+    jobs = (tasks.brand_ratings, tasks.top_merchants)
+    expected = [sorted(job(spark, folder).collect()) for job in jobs]
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        assert [sorted(job(spark, out_dir).collect()) for job in jobs] == expected and all(expected)
+    finally:
+        spark.conf.unset(FORMAT_SETTING)

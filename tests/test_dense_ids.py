@@ -28,17 +28,8 @@ def test_ordinals_per_group(spark):
         assert r["n"] == r["x"] + 1
 
 
-def test_small_and_distributed_paths_agree(spark, monkeypatch):
-    import importlib
-
-    dense = importlib.import_module("tallyloom.operators.dense_ids")
-
-    df = spark.range(0, 3000).select(
-        (F.col("id") * 7919 % 1500).cast("string").alias("a"), (F.col("id") % 37).cast("string").alias("b")
-    )
-    small = {k: sorted(v.collect()) for k, v in dense.id_maps(df, {"a": "ia", "b": "ib"}).items()}
-    monkeypatch.setattr(dense, "SMALL_KEY_SET", 0)
-    big = {k: sorted(v.collect()) for k, v in dense.id_maps(df, {"a": "ia", "b": "ib"}, num_partitions=5).items()}
-    assert small == big
-    assert sorted(r[1] for r in small["a"]) == list(range(1, 1501))
-    assert sorted(r[1] for r in small["b"]) == list(range(1, 38))
+def test_map_with_few_keys_is_broadcast(spark):
+    ratings = spark.range(0, 3000).select((F.col("id") * 7919 % 1500).cast("string").alias("a"), (F.col("id") % 37).cast("string").alias("b"))
+    out = dense_ids(ratings, {"a": "ia", "b": "ib"}, num_partitions=5)
+    assert "hashpartitioning(b" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["ib"] for r in out.select("ib").distinct().collect()) == list(range(1, 38))

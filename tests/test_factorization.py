@@ -52,7 +52,7 @@ def test_factors_beat_the_mean_and_cold_ids_get_null(spark, planted):
 
 def test_baseline_plus_factors_beats_user_means(planted):
     train, test = planted
-    factors, means, offsets = factorization.baseline_mf_fit(train, 10, 0.1)
+    factors, means, offsets = factorization.baseline_mf_fit(train, (10, 0.1))
     preds = factorization.baseline_mf_predict(factors, means, offsets, test)
     acc = evaluation.prediction_accuracy(preds, test).first()
     by_mean = test.join(means, "user").select("user", "item", F.col("user_mean").alias("prediction"))

@@ -1,6 +1,7 @@
 """Physical-plan checks: pushdown, no Python in the rating path, no cartesian products."""
 
 import os
+import re
 
 from tallyloom import tasks
 
@@ -44,3 +45,17 @@ def test_rule_chain_is_evaluated_once(spark, data_dir):
     # Once per distinct description, in the aggregate's result expression.
     assert plan.count("regexp_replace(") == n_rules
     assert "PushedFilters: [IsNotNull(description)]" in plan
+
+
+def test_visits_are_spread_before_members_are_counted(spark, data_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = _plan(tasks.eligible_members(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    # From the result down: by member, by member and brand, by all columns of a visit, then the cohort join.
+    keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    assert keys[:3] == ["member_id", "member_id, brand_code", "member_id, points, source_id, brand_code, point_ts"]

@@ -110,16 +110,6 @@ def test_row_split_size_and_partitioning(spark):
         splits.row_holdout_split(spark.createDataFrame(few, "user int, item int, rating double"))
 
 
-def test_row_split_paths_agree(spark, monkeypatch):
-    import importlib
-
-    rows = [(u, i, 1.0) for u in range(1, 60) for i in range(1, 7)]
-    m = spark.createDataFrame(rows, "user int, item int, rating double")
-    small = sorted(splits.row_holdout_split(m).collect())
-    monkeypatch.setattr(importlib.import_module("tallyloom.recommenders.splits"), "SMALL_KEY_SET", 0)
-    assert sorted(splits.row_holdout_split(m).collect()) == small
-
-
 def test_accuracy_matches_by_key(spark):
     truth = spark.createDataFrame([(1, 1, 3.0), (1, 2, 4.0), (2, 1, 5.0)], "user int, item int, rating double")
     preds = spark.createDataFrame([(1, 2, 5.0), (2, 1, 3.0), (9, 9, 1.0)], "user int, item int, prediction double")

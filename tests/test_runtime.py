@@ -12,8 +12,8 @@ def test_broadcast_only_below_the_checked_size(spark):
     try:
         big = spark.range(0, 1000).withColumnRenamed("id", "k")
         small = spark.range(0, 10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
+        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_bytes=200), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, max_bytes=20), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")

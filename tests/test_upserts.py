@@ -29,3 +29,16 @@ def test_merchant_map_extension_adds_only_unseen(spark, data_dir, out_dir):
     assert sorted(table.collect()) == sorted(tasks.normalize_merchants(spark, folder).collect())
     assert added >= 0
     assert upserts.extend_merchant_map(spark, out_dir, x.ledger, x.rules) == 0
+
+
+def test_kept_map_cleans_only_new_descriptions(spark, out_dir):
+    rules = spark.createDataFrame([(1, "[0-9]+", "", None)], "rule_seq int, pattern string, replacement string, note string")
+    texts = lambda *found: spark.createDataFrame([(t,) for t in found], "description string")
+    first = upserts.kept_merchant_map(spark, texts("CAFE 1", "CAFE 1", None), rules, out_dir)
+    assert [tuple(r) for r in first.collect()] == [("CAFE 1", "CAFE ")]
+    files = set(spark.read.parquet(f"{out_dir}/*").inputFiles())
+    again = upserts.kept_merchant_map(spark, texts("CAFE 1"), rules, out_dir)
+    assert again.count() == 1 and set(spark.read.parquet(f"{out_dir}/*").inputFiles()) == files
+    more = upserts.kept_merchant_map(spark, texts("BAR 2"), rules, out_dir)
+    assert [tuple(r) for r in more.collect()] == [("BAR 2", "BAR ")]
+    assert spark.read.parquet(f"{out_dir}/*").count() == 2
