@@ -10,15 +10,20 @@ was trained on, and the two are combined to score every document.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import log
 
-from pyspark.ml import Model, Pipeline
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.words import shape_hashes, text_bytes, words
 from tallyloom.runtime import scratch_dir
 
 # Labelled documents used, chosen by the hash of their ids; a fifth of them only calibrates.
@@ -28,46 +33,92 @@ ROUNDS = 2
 PASSED_ON, SURE = 500, 0.95
 TEXT_FEATURES = 1 << 15
 
-SEPARATORS = "[\\x20\\x09-\\x0D]+"
 FIGURES = ("log_chars", "log_words", "distinct", "word_chars", "capitals", "signs", "digits", "lines")
-
-
-def _share(pattern: str, text: Column) -> Column:
-    return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / F.greatest(F.length(text), F.lit(1))
+DESCRIBED = "doc_id long, source string, lang string, terms array<int>, counts array<int>, " + ", ".join(f"{f} double" for f in FIGURES)
+# Kinds of bytes: those inside a character, capitals, signs, digits, line breaks and the rest.
+INSIDE, CAPITAL, SIGN, DIGIT, BREAK, REST = range(6)
+_KIND = np.array([
+    INSIDE if 128 <= b < 192 else CAPITAL if 65 <= b <= 90 else DIGIT if 48 <= b <= 57 else BREAK if b == 10
+    else REST if b >= 192 or 97 <= b <= 122 or b in b" .,\t\v\f\r" else SIGN for b in range(256)
+])
+
+
+def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = text_bytes(batch.column("text"))
+        for first, found in words(batch.column("text")):
+            word_terms, shape_terms = ((h % TEXT_FEATURES).astype(np.int32) for h in (found.hashes, shape_hashes(found)))
+            terms, counts, figures = [], [], []
+            for i, (start, end) in enumerate(zip(found.offsets[:-1], found.offsets[1:]), first):
+                term, count = np.unique(np.concatenate((word_terms[start:end], shape_terms[start:end])), return_counts=True)
+                terms.append(term)
+                counts.append(count.astype(np.int32))
+                kinds = np.bincount(_KIND[data[bounds[i]:bounds[i + 1]]], minlength=6)
+                chars, n = kinds[1:].sum(), end - start
+                figures.append((np.log1p(chars), np.log1p(n), len(np.unique(found.hashes[start:end])) / max(n, 1), chars / max(n, 1),
+                                *(kinds[[CAPITAL, SIGN, DIGIT, BREAK]] / max(chars, 1))))
+            offsets = pa.array(np.concatenate(([0], np.cumsum([len(t) for t in terms]))), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (terms, counts)]
+            rows = batch.slice(first, len(terms))
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in ("doc_id", "source", "lang")), *lists, *(pa.array(f, pa.float64()) for f in np.array(figures).T)],
+                ["doc_id", "source", "lang", "terms", "counts", *FIGURES])
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, tokens, source, lang, layout figures) of each document.
+    """(doc_id, source, lang, hashed terms with counts, layout figures) of each document.
 
-    The tokens are the words and, so that unknown words tell something too,
+    The terms are the words and, so that unknown words tell something too,
     their shapes: runs of capitals, small letters and digits become one sign.
     """
-    text = F.coalesce("text", F.lit(""))
-    shapes = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "\\p{Lu}+", "U"), "\\p{Ll}+", "l"), "\\p{N}+", "0")
-    words = F.split(text, SEPARATORS)
-    count = F.size("words")
-    return (
-        docs.withColumn("words", words)
-        .select(
-            "doc_id", F.concat("words", F.transform(F.split(shapes, SEPARATORS), lambda x: F.concat(F.lit(" "), x))).alias("tokens"),
-            F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
-            F.log1p(F.length(text)).alias("log_chars"), F.log1p(count).alias("log_words"),
-            (F.size(F.array_distinct("words")) / count).alias("distinct"), (F.length(text) / count).alias("word_chars"),
-            _share("\\p{Lu}+", text).alias("capitals"), _share("[^\\p{L}\\p{N}\\s.,]+", text).alias("signs"),
-            _share("\\p{N}+", text).alias("digits"), _share("\\n", text).alias("lines"),
-        )
-    )
-
-
-def _text_view() -> Pipeline:
-    return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TEXT_FEATURES),
-        Normalizer(inputCol="counts", outputCol="features", p=2.0),
-        LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=30, standardization=False),
-    ])
+    empty = lambda c: F.coalesce(c, F.lit("")).alias(c)
+    return docs.select(F.col("doc_id").cast("long"), "text", empty("source"), empty("lang")).mapInArrow(_described, DESCRIBED)
+
+
+@F.udf(returnType=VectorUDT(), useArrow=False)
+def _unit_vector(terms: list[int], counts: list[int]) -> SparseVector:
+    """The counts as a vector of length one; made for training rows only."""
+    norm = np.linalg.norm(counts) if counts else 1.0
+    return Vectors.sparse(TEXT_FEATURES, terms, [c / norm for c in counts])
+
+
+class TextView:
+    """A linear classifier on a document's terms."""
+
+    def fit(self, rows: DataFrame) -> TextView:
+        regression = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=30, standardization=False)
+        model = regression.fit(rows.select("label", "weight", _unit_vector("terms", "counts").alias("features")))
+        self.weights, self.intercept = model.coefficients.toArray(), model.intercept
+        return self
 
+    def margin(self, rows: DataFrame, into: str) -> DataFrame:
+        """``rows`` with the log-odds that their terms give them."""
+        weights, intercept = self.weights, self.intercept
 
-def _page_view() -> Pipeline:
+        @F.arrow_udf("double")
+        def log_odds(terms: pa.Array, counts: pa.Array) -> pa.Array:
+            owner = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
+            count = counts.flatten().to_numpy(zero_copy_only=False).astype(float)
+            total = np.bincount(owner, weights[terms.flatten().to_numpy(zero_copy_only=False)] * count, len(terms))
+            norm = np.sqrt(np.bincount(owner, count * count, len(terms)))
+            return pa.array(total / np.where(norm > 0, norm, 1.0) + intercept)
+
+        return rows.withColumn(into, log_odds("terms", "counts"))
+
+
+class PageView:
+    """A linear classifier on what surrounds a document's words."""
+
+    def fit(self, rows: DataFrame) -> PageView:
+        self.model = _page_pipeline().fit(rows.drop("terms", "counts"))
+        return self
+
+    def margin(self, rows: DataFrame, into: str) -> DataFrame:
+        """``rows`` with the log-odds that source, language and figures give them."""
+        return self.model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias(into))
+
+
+def _page_pipeline() -> Pipeline:
     return Pipeline(stages=[
         FeatureHasher(inputCols=["source", "lang"], outputCol="origin", numFeatures=64),
         VectorAssembler(inputCols=list(FIGURES), outputCol="figures"),
@@ -77,7 +128,7 @@ def _page_view() -> Pipeline:
     ])
 
 
-VIEWS = {"text": _text_view, "page": _page_view}
+VIEWS = {"text": TextView, "page": PageView}
 
 
 def _balanced(rows: DataFrame) -> DataFrame:
@@ -86,17 +137,11 @@ def _balanced(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
 
 
-def _with_margin(model: Model, rows: DataFrame, into: str) -> DataFrame:
-    """``rows`` with the log-odds that a view gives them."""
-    scored = model.transform(rows)
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias(into))
-
-
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
     """Up to ``LABELLED_ROWS`` described documents with label; ``held_out`` marks those for calibration."""
     known = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
-    rows = describe(docs.join(F.broadcast(known), "doc_id", "left_semi")).join(F.broadcast(known), "doc_id")
+    rows = described.join(F.broadcast(known), "doc_id")
     return rows.withColumns({"label": F.col("label").cast("double"), "held_out": F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0})
 
 
@@ -111,21 +156,23 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "quality")
-    docs = docs.select("doc_id", "text", "source", "lang")
-    _labelled(docs, labels).write.parquet(f"{folder}/labelled")
+    # Texts are read once; all rounds work on their descriptions.
+    describe(docs).write.parquet(f"{folder}/described")
+    described = spark.read.schema(DESCRIBED).parquet(f"{folder}/described")
+    _labelled(described, labels).write.parquet(f"{folder}/labelled")
     labelled = spark.read.parquet(f"{folder}/labelled")
     classes = labelled.groupBy("held_out").agg(F.count_distinct("label").alias("n")).where("n = 2").count()
     if classes < 2:
-        return docs.select("doc_id", *[F.lit(None).cast("double").alias(c) for c in ("text_score", "page_score", "score")])
+        return described.select("doc_id", *[F.lit(None).cast("double").alias(c) for c in ("text_score", "page_score", "score")])
 
     training = {view: labelled.where("not held_out").drop("held_out") for view in VIEWS}
     fit = lambda: {view: VIEWS[view]().fit(_balanced(training[view])) for view in VIEWS}
     models = fit()
     given = labelled.select("doc_id")
     for number in range(ROUNDS):
-        margins = describe(docs.join(F.broadcast(given), "doc_id", "left_anti"))
+        margins = described.join(F.broadcast(given), "doc_id", "left_anti")
         for view, model in models.items():
-            margins = _with_margin(model, margins, f"{view}_margin")
+            margins = model.margin(margins, f"{view}_margin")
         margins.select("doc_id", "text_margin", "page_margin").write.parquet(f"{folder}/margins-{number}")
         margins = spark.read.parquet(f"{folder}/margins-{number}")
         for view, other in (("text", "page"), ("page", "text")):
@@ -136,17 +183,17 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             ]
             passed = F.broadcast(surest[0].union(surest[1]).dropDuplicates(["doc_id"]))
             path = f"{folder}/for-{other}-{number}"
-            describe(docs.join(passed, "doc_id", "left_semi")).join(passed, "doc_id").write.parquet(path)
+            described.join(passed, "doc_id").write.parquet(path)
             training[other] = training[other].unionByName(spark.read.parquet(path))
             given = given.union(spark.read.parquet(path).select("doc_id"))
         models = fit()
 
     held_out = labelled.where("held_out")
-    scored = describe(docs)
+    scored = described
     log_odds = {}
     for view, model in models.items():
-        scored = _with_margin(model, scored, f"{view}_margin")
-        margins = _with_margin(model, held_out, "margin")
+        scored = model.margin(scored, f"{view}_margin")
+        margins = model.margin(held_out, "margin")
         calibration = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=30).fit(
             VectorAssembler(inputCols=["margin"], outputCol="features").transform(margins))
         log_odds[view] = F.lit(float(calibration.coefficients[0])) * F.col(f"{view}_margin") + float(calibration.intercept)

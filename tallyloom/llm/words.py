@@ -27,6 +27,12 @@ _BYTE_VALUE_LOWER[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 _powers: dict[int, np.ndarray] = {}
+# Capitals, other letters and digits count as one of their kind in a word's shape.
+_SHAPE = np.arange(256, dtype=np.uint8)
+_SHAPE[ord("A"):ord("Z") + 1] = ord("A")
+_SHAPE[ord("a"):ord("z") + 1] = _SHAPE[128:] = ord("a")
+_SHAPE[ord("0"):ord("9") + 1] = ord("0")
+_RUNS = np.isin(np.arange(256), [ord("A"), ord("a"), ord("0")])
 
 
 class Words(NamedTuple):
@@ -111,6 +117,18 @@ def _words_of(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
 
 
+def shape_hashes(found: Words) -> np.ndarray:
+    """Hash of each word's shape: its text with runs of capitals, other letters and digits as one sign each."""
+    shapes = _SHAPE[found.data]
+    kept = np.ones(len(shapes), dtype=bool)
+    kept[1:] = (shapes[1:] != shapes[:-1]) | ~_RUNS[shapes[1:]]
+    kept[found.starts] = True
+    places = np.concatenate(([0], np.cumsum(kept)))
+    if not len(found.starts):
+        return np.empty(0, np.uint64)
+    return mix(_range_hashes(_BYTE_VALUE[shapes[kept]], places[found.starts], places[found.ends], _BYTE_BASE) + np.uint64(1))
+
+
 def window_hashes(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every ``width`` consecutive words inside one text, and texts' offsets into them.
 
