@@ -31,6 +31,8 @@ LABELLED_ROWS = 20_000
 ROUNDS = 2
 # Documents that a view passes on per round and class, and how sure it must be.
 PASSED_ON, SURE = 500, 0.95
+# Training rows are bounded by the figures above: few tasks spare each of the many fitting steps a shuffle.
+FIT_TASKS = 4
 TEXT_FEATURES = 1 << 15
 
 FIGURES = ("log_chars", "log_words", "distinct", "word_chars", "capitals", "signs", "digits", "lines")
@@ -134,7 +136,7 @@ VIEWS = {"text": TextView, "page": PageView}
 def _balanced(rows: DataFrame) -> DataFrame:
     """With weights under which both classes count the same."""
     good, total = rows.agg(F.sum("label"), F.count("*")).first()
-    return rows.withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
+    return rows.coalesce(FIT_TASKS).withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
 
 
 def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             given = given.union(spark.read.parquet(path).select("doc_id"))
         models = fit()
 
-    held_out = labelled.where("held_out")
+    held_out = labelled.where("held_out").coalesce(FIT_TASKS)
     scored = described
     log_odds = {}
     for view, model in models.items():
