@@ -61,3 +61,9 @@ def test_factorisation_beats_its_baselines(spark, data_dir, out_dir):
     by_mean = evaluation.prediction_accuracy(truth.select("user", "item").join(known, "user"), truth).first()
     mf = tasks.mf_user_split_accuracy(spark, folder).first()
     assert mf["n_truth"] == by_mean["n_truth"] and mf["rmse"] < by_mean["rmse"]
+
+
+def test_models_are_compared_on_the_same_ratings(spark, data_dir):
+    rows = {r["model"]: r for r in tasks.compare_models(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert set(rows) == {"popular", "ubcf_cosine", "ubcf_jaccard", "ubcf_pearson", "mf"}
+    assert all(0 < r["coverage"] <= 1 and r["mae"] <= r["rmse"] for r in rows.values())
