@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from math import log
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
@@ -33,6 +35,8 @@ ROUNDS = 2
 PASSED_ON, SURE = 500, 0.95
 # Training rows are bounded by the figures above: few tasks spare each of the many fitting steps a shuffle.
 FIT_TASKS = 4
+# Each step of a fit is a Spark job; further steps change no more than a document's last decimals.
+FIT_STEPS = 15
 TEXT_FEATURES = 1 << 15
 
 FIGURES = ("log_chars", "log_words", "distinct", "word_chars", "capitals", "signs", "digits", "lines")
@@ -88,7 +92,7 @@ class TextView:
     """A linear classifier on a document's terms."""
 
     def fit(self, rows: DataFrame) -> TextView:
-        regression = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=30, standardization=False)
+        regression = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=FIT_STEPS, standardization=False)
         model = regression.fit(rows.select("label", "weight", _unit_vector("terms", "counts").alias("features")))
         self.weights, self.intercept = model.coefficients.toArray(), model.intercept
         return self
@@ -126,7 +130,7 @@ def _page_pipeline() -> Pipeline:
         VectorAssembler(inputCols=list(FIGURES), outputCol="figures"),
         StandardScaler(inputCol="figures", outputCol="scaled", withMean=True),
         VectorAssembler(inputCols=["origin", "scaled"], outputCol="features"),
-        LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=30, standardization=False),
+        LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=FIT_STEPS, standardization=False),
     ])
 
 
@@ -139,6 +143,14 @@ def _balanced(rows: DataFrame) -> DataFrame:
     return rows.coalesce(FIT_TASKS).withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
 
 
+def _fit(training: dict[str, DataFrame]) -> dict[str, TextView | PageView]:
+    """A classifier per view; the views do not wait for each other."""
+    spark = next(iter(training.values())).sparkSession
+    with ThreadPool(len(VIEWS)) as pool:
+        one = inheritable_thread_target(spark)(lambda view: VIEWS[view]().fit(_balanced(training[view])))
+        return dict(zip(VIEWS, pool.map(one, VIEWS)))
+
+
 def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
     """Up to ``LABELLED_ROWS`` described documents with label; ``held_out`` marks those for calibration."""
     known = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
@@ -168,8 +180,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return described.select("doc_id", *[F.lit(None).cast("double").alias(c) for c in ("text_score", "page_score", "score")])
 
     training = {view: labelled.where("not held_out").drop("held_out") for view in VIEWS}
-    fit = lambda: {view: VIEWS[view]().fit(_balanced(training[view])) for view in VIEWS}
-    models = fit()
+    models = _fit(training)
     given = labelled.select("doc_id")
     for number in range(ROUNDS):
         margins = described.join(F.broadcast(given), "doc_id", "left_anti")
@@ -188,7 +199,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             described.join(passed, "doc_id").write.parquet(path)
             training[other] = training[other].unionByName(spark.read.parquet(path))
             given = given.union(spark.read.parquet(path).select("doc_id"))
-        models = fit()
+        models = _fit(training)
 
     held_out = labelled.where("held_out").coalesce(FIT_TASKS)
     scored = described
@@ -196,7 +207,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     for view, model in models.items():
         scored = model.margin(scored, f"{view}_margin")
         margins = model.margin(held_out, "margin")
-        calibration = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=30).fit(
+        calibration = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=FIT_STEPS).fit(
             VectorAssembler(inputCols=["margin"], outputCol="features").transform(margins))
         log_odds[view] = F.lit(float(calibration.coefficients[0])) * F.col(f"{view}_margin") + float(calibration.intercept)
     good = held_out.agg(F.avg("label")).first()[0]
