@@ -34,8 +34,11 @@ COUNTERS, SLICE = 1 << 21, 1 << 11
 CHAIN_ROUNDS, PARTNERS = 3, 16
 # N-grams are counted by this many ranges of their hashes.
 SPREAD = 64
+# A set's sketch: for each of 512 ranges of hashes, whether it holds an odd number of n-grams, as 8 longs.
+# Two sets differ in at least as many n-grams as their sketches differ in bits.
+SKETCH = [f"sketch{i}" for i in range(8)]
 
-SIGNED = "doc_id long, n_shingles long, sign1 long, sign2 long, slice int, counts binary"
+SIGNED = f"doc_id long, n_shingles long, sign1 long, sign2 long, {', '.join(f'{c} long' for c in SKETCH)}, slice int, counts binary"
 ENTRY = "gram long, doc_id long, size int, place int"
 
 
@@ -58,17 +61,23 @@ def prefix_length(size: int, percent: int = PERCENT) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    ranges = ((grams >> np.uint64(32)) & np.uint64(64 * len(SKETCH) - 1)).astype(np.int64)
+    return np.packbits(np.bincount(ranges, minlength=64 * len(SKETCH)) & 1).view(np.int64)
+
+
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document with its set's size and signature, then the task's frequency counts."""
+    """A row per document with its set's size, signature and sketch, then the task's frequency counts."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sign1", pa.int64()), ("sign2", pa.int64()),
-                        ("slice", pa.int32()), ("counts", pa.binary())])
+                        *((c, pa.int64()) for c in SKETCH), ("slice", pa.int32()), ("counts", pa.binary())])
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        sizes, first, second, pending, held = [], [], [], [], 0
+        sizes, first, second, sketches, pending, held = [], [], [], [], [], 0
         for grams in shingle_sets(batch.column("text")):
             sizes.append(len(grams))
             first.append(mix(grams).sum(dtype=np.uint64))
             second.append(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+            sketches.append(_sketch(grams))
             pending.append((grams & np.uint64(COUNTERS - 1)).astype(np.int64))
             held += len(grams)
             if held > COUNTERS:
@@ -79,13 +88,14 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = pa.nulls(len(sizes))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
-            pa.array(np.array(second, np.uint64).view(np.int64)), nothing.cast(pa.int32()), nothing.cast(pa.binary()),
+            pa.array(np.array(second, np.uint64).view(np.int64)),
+            *(pa.array(c) for c in np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T), nothing.cast(pa.int32()), nothing.cast(pa.binary()),
         ], schema=schema)
     if counts.any():
         slices = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, SLICE)
         nothing = pa.nulls(len(slices)).cast(pa.int64())
         yield pa.RecordBatch.from_arrays([
-            nothing, nothing, nothing, nothing, pa.array(np.arange(len(slices), dtype=np.int32)),
+            *[nothing] * (4 + len(SKETCH)), pa.array(np.arange(len(slices), dtype=np.int32)),
             pa.array([part.tobytes() for part in slices], pa.binary()),
         ], schema=schema)
 
@@ -177,14 +187,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Equal sets go by their smallest id from here on.
     sets = signed.where("n_shingles > 0").groupBy("sign1", "sign2").agg(F.min("doc_id").alias("first_id"))
+    # An id with several texts has a row for each, so that none of their links is ruled out.
+    firsts = (signed.where("n_shingles > 0").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+              .select("doc_id", *SKETCH).distinct())
     by_gram = Window.partitionBy("gram").orderBy("doc_id")
     met = (_entries(docs, classes.ravel(), percent)
            .withColumns({"before": F.lag("doc_id").over(by_gram), "after": F.lead("doc_id").over(by_gram)})
            .where("before is not null or after is not null").drop("before", "after"))
     in_order = Window.partitionBy("doc_id").orderBy("place", "gram")
-    (met.join(sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    (met.join(firsts, "doc_id")
      .withColumn("turn", F.row_number().over(in_order)).write.parquet(f"{folder}/met"))
-    met = spark.read.schema(f"{ENTRY}, turn int").parquet(f"{folder}/met")
+    met = spark.read.schema(f"{ENTRY}, {', '.join(f'{c} long' for c in SKETCH)}, turn int").parquet(f"{folder}/met")
     docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(f"{folder}/texts")
     texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
 
@@ -217,12 +230,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             "other_place": F.lag("place").over(chain), "other_component": F.lag("component").over(chain),
         }).where((F.col("turn") <= PARTNERS) & (F.col("component") != F.col("other_component"))))
         groups = connected_components(verify(pairs, f"chain-{number}"))
-    # A pair across groups has a side outside its n-gram's main group.
+    # A pair across groups has a side outside its n-gram's main group; if both are, it comes up once.
     now = grouped()
     main = now.groupBy("gram").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     main = main.where("low != high").select("gram", "main")
-    others = now.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("size", "place", "component")], F.col("doc_id").alias("other"))
-    pairs = (now.join(main, "gram").where("component != main").join(others, "gram").where("component != other_component"))
+    others = now.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("size", "place", "component", *SKETCH)], F.col("doc_id").alias("other"))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH), F.lit(0))
+    pairs = (now.join(main, "gram").where("component != main").join(others, "gram")
+             .where("component != other_component and (other_component = main or doc_id < other)")
+             .where(possible & (differ <= F.col("size") + F.col("other_size") - 2 * needed)))
     groups = connected_components(verify(pairs, "rest"))
 
     return (
