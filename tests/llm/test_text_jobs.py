@@ -1,7 +1,5 @@
 """Page text, pieces, chat formatting and archives on small rows made up here."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -50,7 +48,7 @@ def test_pieces_equal_the_models_own_encoder(spark):
 
 
 def test_unigram_segmentation_has_the_best_score():
-    model = pieces.PieceModel(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)))
+    model = pieces.PieceModel(pieces.read_model(jobs.piece_model_path()))
     scores = {"a": -3.0, "b": -3.0, "ab": -4.0, "aba": -8.5, "ba": -3.5}
 
     class Small(pieces.PieceModel):
