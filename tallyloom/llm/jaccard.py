@@ -31,7 +31,7 @@ PERCENT = 75
 # Counters of n-gram frequency: they only set the order, so sharing one costs no link.
 COUNTERS, SLICE = 1 << 21, 1 << 11
 # Rounds of chains, and how many of its rarest shared n-grams find a document a partner in each.
-CHAIN_ROUNDS, PARTNERS = 3, 16
+CHAIN_ROUNDS, PARTNERS = 2, 16
 # N-grams are counted by this many ranges of their hashes.
 SPREAD = 64
 # A set's sketch: for each of 512 ranges of hashes, whether it holds an odd number of n-grams, as 8 longs.
