@@ -51,6 +51,12 @@ def test_groups_equal_brute_force(documents):
     assert {tuple(row) for row in found.collect()} == brute_groups(rows)
 
 
+def test_last_join_alone_finds_every_link(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHAIN_ROUNDS", 0)
+    rows = made_up_documents()
+    assert {tuple(row) for row in jaccard.similar_groups(documents(rows)).collect()} == brute_groups(rows)
+
+
 def test_repeated_rows_and_clashing_columns(documents):
     rows = [(2, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f"), (None, "x")]
     docs = documents(rows).selectExpr("*", "1 as component_id", "2 as gram")
