@@ -4,7 +4,8 @@ Vectors are projected to a few dimensions and put in the order in which a
 Hilbert curve visits them; near vectors mostly come near each other.  Several
 curves, each with a projection and shift of its own, cover one another's gaps.
 Spark range-partitions each order; a query is compared with the vectors in the
-blocks around its own place, and the best of all curves are merged.
+blocks around its own place, and the best of all curves are merged.  Of equal
+vectors only those that can be among the nearest are put on the curves.
 
 The window is a share of all vectors, so recall does not sink as tables grow.
 Embeddings that fill all their dimensions evenly need a wide one; a narrow one
@@ -30,7 +31,8 @@ DIMENSIONS, BITS = 10, 6
 # Queries held by a task at once; more are dealt to several tasks.
 QUERIES_PER_TASK = 20_000
 
-KEYED = "curve int, key long, is_query boolean, vec_id long, vector binary"
+KEYED = "curve int, size int, key long, vec_id long, vector binary"
+WINDOWED = "curve int, first int, last int, vec_id long, vector binary"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -95,55 +97,64 @@ def nearest_vectors(table: DataFrame, queries_every: int = 20, neighbours: int =
     rows without id; vectors of different lengths are never compared.  Of
     repeated ids the best score counts.
     """
-    spark = table.sparkSession
     vectors = usable_vectors(table, id_column, vector_column)
-    longest = vectors.agg(F.max("norm")).first()[0] or 1.0
+    asked = F.col("vec_id") % queries_every == 0
+    longest, queries = vectors.agg(F.max("norm"), F.count_if(asked)).first()
+    longest = longest or 1.0
+    # Of equal vectors the smallest ids win every tie: one more than asked for, as a query skips its own.
+    smallest_first = Window.partitionBy("vector").orderBy("vec_id")
+    candidates = (vectors.select("vec_id", "vector").withColumn("place", F.dense_rank().over(smallest_first))
+                  .where(F.col("place") <= neighbours + 1).select("vec_id", "vector").distinct())
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            sizes = np.diff(batch.column("vector").offsets.to_numpy())
-            flat = batch.column("vector").flatten().to_numpy()
-            ends = np.cumsum(sizes)
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                matrix = flat[(ends[rows] - size)[:, None] + np.arange(size)]
-                content = [row.tobytes() for row in matrix]
-                norms = np.linalg.norm(matrix, axis=1)
-                # One more dimension makes all vectors equally long, so that the largest product is the nearest.
-                filled = np.hstack([matrix / longest, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))[:, None]])
-                asked = ids[rows] % queries_every == 0
-                questions = np.hstack([matrix / norms[:, None], np.zeros((len(rows), 1))])[asked]
-                for curve in range(CURVES):
-                    for is_query, directions, chosen in ((False, filled, rows), (True, questions, rows[asked])):
-                        payload = [c for c, a in zip(content, asked) if a] if is_query else content
-                        yield pa.RecordBatch.from_pydict({
-                            "curve": pa.array(np.full(len(chosen), curve, np.int32)),
-                            "key": pa.array(curve_keys(directions, curve) if len(chosen) else np.empty(0, np.int64)),
-                            "is_query": pa.array(np.full(len(chosen), is_query)),
-                            "vec_id": pa.array(ids[chosen]),
-                            "vector": pa.array(payload, pa.binary()),
-                        })
-
-    ordered = (vectors.select("vec_id", "vector").mapInArrow(keyed, KEYED)
+        for ids, matrix in _by_length(batches):
+            # One more dimension makes all vectors equally long, so that the largest product is the nearest.
+            rest = np.sqrt(np.maximum(0, 1 - (np.linalg.norm(matrix, axis=1) / longest) ** 2))
+            filled = np.hstack([matrix / longest, rest[:, None]])
+            for curve in range(CURVES):
+                yield pa.RecordBatch.from_pydict({
+                    "curve": pa.array(np.full(len(ids), curve, np.int32)),
+                    "size": pa.array(np.full(len(ids), matrix.shape[1], np.int32)),
+                    "key": pa.array(curve_keys(filled, curve)),
+                    "vec_id": pa.array(ids),
+                    "vector": pa.array([row.tobytes() for row in matrix], pa.binary()),
+                })
+
+    ordered = (candidates.mapInArrow(keyed, KEYED)
                .repartitionByRange(CURVES * BLOCKS, "curve", "key", "vec_id")
                .withColumn("block", F.spark_partition_id()))
     # Written out, so that a block keeps its rows whenever it is read again.
-    folder = scratch_dir(spark, "curves")
-    ordered.drop("key").write.parquet(folder)
-    placed = spark.read.parquet(folder)
-
-    spans = placed.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last"),
-                                        F.sum(F.col("is_query").cast("long")).alias("queries")).collect()
-    parts = max([1, *(-(-row["queries"] // QUERIES_PER_TASK) for row in spans)])
-    borders = spark.createDataFrame([(r["curve"], r["first"], r["last"]) for r in spans], "curve int, first int, last int")
-    reach = F.ceil((F.col("last") - F.col("first") + 1) * WINDOW_SHARE).cast("int")
-    # The window lies around the query's block, pushed inwards at the ends of the curve.
-    start = F.greatest(F.col("first"), F.least(F.col("block") - F.floor(reach / 2).cast("int"), F.col("last") - reach + 1))
-    questions = (placed.where("is_query").join(F.broadcast(borders), "curve")
-                 .withColumn("block", F.explode(F.sequence(start, F.least(F.col("last"), start + reach - 1))))
-                 .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).drop("first", "last"))
-    answers = placed.where("not is_query").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    folder = scratch_dir(table.sparkSession, "curves")
+    ordered.write.parquet(folder)
+    placed = table.sparkSession.read.parquet(folder)
+
+    curves = {}
+    for row in (placed.groupBy("curve", "size", "block").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                .orderBy("curve", "size", "block").collect()):
+        curves.setdefault((row["curve"], row["size"]), []).append((row["block"], row["low"], row["high"]))
+    curves = {which: np.array(blocks).T for which, blocks in curves.items()}
+
+    def windowed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, matrix in _by_length(batches):
+            directions = np.hstack([matrix / np.linalg.norm(matrix, axis=1)[:, None], np.zeros((len(ids), 1))])
+            for curve in range(CURVES):
+                blocks, lows, highs = curves[curve, matrix.shape[1]]
+                first, last = _window(curve_keys(directions, curve), lows, highs)
+                yield pa.RecordBatch.from_pydict({
+                    "curve": pa.array(np.full(len(ids), curve, np.int32)),
+                    "first": pa.array(blocks[first].astype(np.int32)),
+                    "last": pa.array(blocks[last].astype(np.int32)),
+                    "vec_id": pa.array(ids),
+                    "vector": pa.array([row.tobytes() for row in matrix], pa.binary()),
+                })
+
+    parts = max(1, -(-queries // QUERIES_PER_TASK))
+    questions = (vectors.where(asked).select("vec_id", "vector").mapInArrow(windowed, WINDOWED)
+                 .select("curve", F.explode(F.sequence("first", "last")).alias("block"),
+                         F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"),
+                         F.lit(True).alias("is_query"), "vec_id", "vector"))
+    answers = placed.select("curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+                            F.lit(False).alias("is_query"), "vec_id", "vector")
     met = (questions.unionByName(answers).repartition("curve", "block", "part")
            .sortWithinPartitions("curve", "block", "part", F.col("is_query").desc()))
 
@@ -170,6 +181,31 @@ def nearest_vectors(table: DataFrame, queries_every: int = 20, neighbours: int =
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of each batch, vectors of equal length as one matrix."""
+    for batch in batches:
+        ids = batch.column("vec_id").to_numpy()
+        sizes = np.diff(batch.column("vector").offsets.to_numpy())
+        flat = batch.column("vector").flatten().to_numpy()
+        ends = np.cumsum(sizes)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            yield ids[rows], flat[(ends[rows] - size)[:, None] + np.arange(size)]
+
+
+def _window(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the blocks to search for each key, given the blocks' lowest and highest keys.
+
+    The window lies around the key's place, pushed inwards at the ends of the
+    curve, and holds every block that has the key itself.
+    """
+    reach = int(np.ceil(len(lows) * WINDOW_SHARE))
+    left = np.minimum(np.searchsorted(highs, keys), len(lows) - 1)
+    right = np.maximum(np.searchsorted(lows, keys, side="right") - 1, left)
+    first = np.clip((left + right) // 2 - reach // 2, 0, len(lows) - reach)
+    return np.minimum(first, left), np.maximum(first + reach - 1, right)
+
+
 def _matrices(ids: np.ndarray, content: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Vectors of equal length as one matrix of doubles."""
     rows = content.to_pylist()

@@ -30,6 +30,17 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0)).count() == 0
 
 
+def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1000:2500] = vectors[1000]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table).where("query_id between 1000 and 2499").toPandas().sort_values("rank")
+    wrong = [query for query, own in found.groupby("query_id")
+             if own["vec_id"].tolist() != [i for i in range(1000, 1021) if i != query][:20]]
+    assert found["query_id"].nunique() == 75 and wrong == []
+
+
 def prose(rng, words):
     return " ".join(rng.choice(("the", "a", "river", "stone", "walks", "over", "old", "bridge.", "Rain", "sings")) + rng.choice("abcd") for _ in range(words))
 
