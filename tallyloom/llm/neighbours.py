@@ -27,6 +27,7 @@ NEIGHBOURS = 20
 CURVES = 4
 BLOCKS = 16           # range partitions per curve
 WINDOW_SHARE = 0.4    # of all vectors, around a query, on each curve
+LEAST_SEARCHED = 1000  # vectors in a window, so that small tables are searched as a whole
 DIMENSIONS, BITS = 10, 6
 # Queries held by a task at once; more are dealt to several tasks.
 QUERIES_PER_TASK = 20_000
@@ -99,7 +100,7 @@ def nearest_vectors(table: DataFrame, queries_every: int = 20, neighbours: int =
     """
     vectors = usable_vectors(table, id_column, vector_column)
     asked = F.col("vec_id") % queries_every == 0
-    longest, queries = vectors.agg(F.max("norm"), F.count_if(asked)).first()
+    longest, queries, total = vectors.agg(F.max("norm"), F.count_if(asked), F.count("*")).first()
     longest = longest or 1.0
     # Of equal vectors the smallest ids win every tie: one more than asked for, as a query skips its own.
     smallest_first = Window.partitionBy("vector").orderBy("vec_id")
@@ -129,17 +130,19 @@ def nearest_vectors(table: DataFrame, queries_every: int = 20, neighbours: int =
     placed = table.sparkSession.read.parquet(folder)
 
     curves = {}
-    for row in (placed.groupBy("curve", "size", "block").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    for row in (placed.groupBy("curve", "size", "block").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("vectors"))
                 .orderBy("curve", "size", "block").collect()):
-        curves.setdefault((row["curve"], row["size"]), []).append((row["block"], row["low"], row["high"]))
+        curves.setdefault((row["curve"], row["size"]), []).append((row["block"], row["low"], row["high"], row["vectors"]))
     curves = {which: np.array(blocks).T for which, blocks in curves.items()}
+    # The share is of all vectors, also of the equal ones that are not on the curves.
+    least = max(LEAST_SEARCHED, neighbours + 1, int(np.ceil(total * WINDOW_SHARE)))
 
     def windowed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, matrix in _by_length(batches):
             directions = np.hstack([matrix / np.linalg.norm(matrix, axis=1)[:, None], np.zeros((len(ids), 1))])
             for curve in range(CURVES):
-                blocks, lows, highs = curves[curve, matrix.shape[1]]
-                first, last = _window(curve_keys(directions, curve), lows, highs)
+                blocks, lows, highs, counts = curves[curve, matrix.shape[1]]
+                first, last = _window(curve_keys(directions, curve), lows, highs, counts, least)
                 yield pa.RecordBatch.from_pydict({
                     "curve": pa.array(np.full(len(ids), curve, np.int32)),
                     "first": pa.array(blocks[first].astype(np.int32)),
@@ -193,17 +196,22 @@ def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield ids[rows], flat[(ends[rows] - size)[:, None] + np.arange(size)]
 
 
-def _window(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last of the blocks to search for each key, given the blocks' lowest and highest keys.
+def _window(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the blocks to search for each key, given the blocks' lowest and highest keys and sizes.
 
     The window lies around the key's place, pushed inwards at the ends of the
-    curve, and holds every block that has the key itself.
+    curve, and holds every block that has the key itself.  It is widened until
+    it holds ``least`` vectors or the whole curve.
     """
     reach = int(np.ceil(len(lows) * WINDOW_SHARE))
     left = np.minimum(np.searchsorted(highs, keys), len(lows) - 1)
     right = np.maximum(np.searchsorted(lows, keys, side="right") - 1, left)
     first = np.clip((left + right) // 2 - reach // 2, 0, len(lows) - reach)
-    return np.minimum(first, left), np.maximum(first + reach - 1, right)
+    first, last = np.minimum(first, left), np.maximum(first + reach - 1, right)
+    ends = np.cumsum(counts)
+    while (short := (ends[last] - ends[first] + counts[first] < least) & (last - first + 1 < len(lows))).any():
+        first, last = np.maximum(first - short, 0), np.minimum(last + short, len(lows) - 1)
+    return first, last
 
 
 def _matrices(ids: np.ndarray, content: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

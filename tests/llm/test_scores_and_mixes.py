@@ -41,6 +41,13 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
     assert found["query_id"].nunique() == 75 and wrong == []
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(15, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(row["query_id"], row["vec_id"]) for row in neighbours.nearest_vectors(table, queries_every=1).collect()}
+    assert found == {(i, j) for i in range(15) for j in range(15) if i != j}
+
+
 def prose(rng, words):
     return " ".join(rng.choice(("the", "a", "river", "stone", "walks", "over", "old", "bridge.", "Rain", "sings")) + rng.choice("abcd") for _ in range(words))
 
