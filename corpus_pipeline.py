@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of every text, and the text that they decode to."""
-    return jobs.encode_documents(docs, jobs.piece_model_path())
+    """Piece ids of every text, the text that they decode to, and its position in training, from 0."""
+    return jobs.encode_documents(curriculum.with_position(docs.select("doc_id", "text")), jobs.piece_model_path(), "position")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyloom.llm import curriculum, fingerprints, neighbours, quality
 
 
@@ -103,6 +104,21 @@ def test_mix_comes_near_its_targets(documents):
     assert curriculum.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_encoded_corpus_keeps_the_training_order(spark, documents, out_dir):
+    rng = random.Random(9)
+    docs = documents([(i, "w " * rng.randrange(1, 60), "en", rng.choice("aabc"), None) for i in range(300)])
+    times = {row["doc_id"]: list(row["positions"]) for row in curriculum.plan_mix(docs).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, of different sizes
+    try:
+        corpus_pipeline.mix_sources(spark, docs, "").write.option("maxRecordsPerFile", 25).parquet(out_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(out_dir), "").select("position", "doc_id").orderBy("position").collect()
+    assert [row["position"] for row in encoded] == list(range(sum(map(len, times.values()))))
+    trained = [times[row["doc_id"]].pop(0) for row in encoded]
+    assert trained == sorted(trained)
+
+
 def test_training_time_inverts_the_schedule(spark):
     # A weight that runs from 1 to 3 has given (t + t * t) / 2 of its words at time t.
     row = spark.range(1).select(*[curriculum.training_time(F.lit((t + t * t) / 2), F.lit(1.0), F.lit(3.0)) for t in (0.0, 0.3, 1.0)]).first()
