@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Uncompressed payload per shard, and compressed bytes after which a file is complete.
+# Pages shrink to about half, so a full shard has several files.
 SHARD_BYTES = 32 << 20
-FILE_BYTES = 64 << 20
-# Larger archives have larger shards, each of several files.
+FILE_BYTES = 4 << 20
+# Larger archives have larger shards.
 MOST_SHARDS = 10_000
 # Ids looked at per shard to place its borders.
 BORDER_IDS = 64

@@ -105,3 +105,11 @@ def test_archives_read_back(spark, out_dir):
     assert warc.read_warc(spark, f"{out_dir}/again").count() == 6
     warc.write_warc(pages.limit(0), f"{out_dir}/none")
     assert warc.read_warc(spark, f"{out_dir}/none").count() == 0
+
+
+def test_a_full_shard_has_several_files(spark, out_dir):
+    words = F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.sha2(F.concat_ws(" ", "id", i), 256))
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.array_join(words, " ").alias("html"))
+    manifest = warc.write_warc(pages, out_dir).collect()
+    assert {line["shard"] for line in manifest} == {0} and len(manifest) > 1
+    assert sum(line["records"] for line in manifest) == warc.read_warc(spark, out_dir).count() == 200
