@@ -16,44 +16,42 @@ are encoded on their own, and frequent words are looked up.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from heapq import merge
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from tallyloom.llm.words import text_bytes
+
 SPACE = "\u2581"
-# Penalty, below the worst piece, for a character that no piece covers.
-UNKNOWN_PENALTY = 10.0
-# Words remembered per Python worker, and the longest one worth remembering.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_LENGTH = 48
-REMEMBERED_PAIRS = 500_000
+# Letters of words, and pairs of neighbouring pieces, remembered per Python worker.
+REMEMBERED_LETTERS = 3_000_000
+REMEMBERED_PAIRS = 400_000
+# Texts are encoded together until they have this many bytes; a longer one goes alone.
+SLICE_BYTES = 1 << 20
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 BPE = 2
 
 
-class KnownWords(dict):
-    """Ids by word; a word that is not there is encoded and, unless long, kept."""
+class Pairs(dict):
+    """Whether a piece may follow another, by ``left * width + right``; found when first asked for."""
 
-    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+    def __init__(self, may_follow: Callable[[int], bool]) -> None:
         super().__init__()
-        self.encode_word = encode_word
+        self.may_follow = may_follow
 
-    def __missing__(self, word: str) -> list[int]:
-        found = self.encode_word(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = allowed = self.may_follow(pair)
+        return allowed
 
 
 class PieceModel:
@@ -80,17 +78,17 @@ class PieceModel:
                 self.unknown, self.written[i] = i, " \u2047 ".encode()
             elif piece.type != 3:
                 self.ids[piece.piece], self.scores[piece.piece] = i, piece.score
-        # In a BPE model only one piece can end at a position, so scores decide nothing there.
         self.automaton = ahocorasick.Automaton()
         for text, i in self.ids.items():
-            self.automaton.add_word(text, (len(text), i, 0.0 if self.merges else self.scores[text]))
+            self.automaton.add_word(text, (len(text), i, self.scores[text]))
         self.automaton.make_automaton()
         self.texts = [piece.piece for piece in model.pieces]
         self.letters = {text for text in self.ids if len(text) == 1}
-        self.worst = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.words = self._separable()
-        self.known = KnownWords(self.encode_word)
-        self.pairs: dict[int, bool] = {}
+        # Encoded words as the bytes of their 32-bit ids.
+        self.known: dict[str, bytes] = {}
+        self.known_letters = 0
+        self.pairs = Pairs(self._may_follow)
 
     def _separable(self) -> re.Pattern:
         """Pattern of stretches of text whose borders no piece spans.
@@ -117,69 +115,96 @@ class PieceModel:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging letters keeps these two pieces apart; ``left`` is -1 at the start."""
-        if right < -1 or left < -1:  # a letter outside the model never merges
-            return True
-        texts = ([self.texts[left]] if left >= 0 else []) + [self.texts[right]]
+    def _may_follow(self, pair: int) -> bool:
+        """Whether merging letters keeps two neighbouring pieces apart; one at the start has no left neighbour."""
+        left, right = divmod(pair, len(self.texts))
+        texts = ([self.texts[left]] if left < len(self.texts) else []) + [self.texts[right]]
         return self.merged("".join(texts)) == texts
 
+    def segments(self, words: Sequence[str]) -> Iterator[list[int]]:
+        """Ids of the pieces of each word with the best total score; ``-1 - code point`` for a letter without piece.
+
+        One pass of the automaton serves all words.  They are laid out with a
+        letter between them that no piece has; like any such letter it lets
+        the next one start afresh.
+        """
+        gap = next(letter for letter in map(chr, range(1, 0x110000)) if letter not in self.letters)
+        text = gap + gap.join(words)
+        missing = "".join(set(text) - self.letters)
+        # Per position the piece that ends there, times the number of pieces.
+        width = len(self.texts)
+        fresh = width * width
+        chosen: list[int | None] = [None] * len(text)
+        for found in re.finditer(f"[{re.escape(missing)}]", text):
+            chosen[found.start()] = fresh
+        if self.merges:
+            # Only one piece can end at a position, so scores decide nothing.
+            pairs = self.pairs
+            for last, (length, piece, _) in self.automaton.iter(text):
+                if chosen[last] is None:
+                    left = chosen[last - length]
+                    if left is not None and pairs[left + piece]:
+                        chosen[last] = piece * width
+        else:
+            # A letter without piece costs every segmentation the same.
+            nothing = float("-inf")
+            best = [nothing if left is None else 0.0 for left in chosen]
+            for last, (length, piece, score) in self.automaton.iter(text):
+                score += best[last - length]
+                if score > best[last]:
+                    best[last], chosen[last] = score, piece * width
+        texts, start = self.texts, 0
+        for word in words:
+            found, at = [], start + len(word)
+            while at > start:
+                piece = chosen[at] // width
+                if piece < width:
+                    found.append(piece)
+                    at -= len(texts[piece])
+                else:
+                    found.append(-1 - ord(text[at]))
+                    at -= 1
+            found.reverse()
+            start += len(word) + 1
+            yield found
+
     def segment(self, text: str) -> list[int]:
-        """Ids of the pieces of ``text`` with the best total score; ``-2 - code point`` for a letter without piece."""
-        size = len(text)
-        matches = self.automaton.iter(text)
-        if not self.letters.issuperset(text):
-            missing = [(i, (1, -2 - ord(c), 0.0 if self.merges else self.worst))
-                       for i, c in enumerate(text) if c not in self.letters]
-            matches = merge(matches, missing, key=lambda match: match[0])
-        nothing = float("-inf")
-        best, chosen, lengths = [0.0] + [nothing] * size, [-1] * (size + 1), [0] * (size + 1)
-        merges, pairs, width = self.merges, self.pairs, len(self.texts)
-        for last, (length, piece, score) in matches:
-            end = last + 1
-            start = end - length
-            score += best[start]
-            if score > best[end]:
-                if merges:
-                    pair = chosen[start] * width + piece if piece >= 0 else -width * width
-                    allowed = pairs.get(pair)
-                    if allowed is None:
-                        if len(pairs) >= REMEMBERED_PAIRS:
-                            pairs.clear()
-                        allowed = pairs[pair] = self.may_follow(chosen[start], piece)
-                    if not allowed:
-                        continue
-                best[end], chosen[end], lengths[end] = score, piece, length
-        found = []
-        while size:
-            found.append(chosen[size])
-            size -= lengths[size]
-        return found[::-1]
-
-    def encode_word(self, word: str) -> list[int]:
-        found = self.segment(word)
-        if min(found) >= 0:
-            return found
-        ids: list[int] = []
-        for piece in found:
-            if piece >= 0:
-                ids.append(piece)
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in chr(-2 - piece).encode())
-            else:
-                ids.append(self.unknown)
-        return ids
+        """``segments`` of one text."""
+        return next(self.segments([text]))
+
+    def _unknown_ids(self, letter: int) -> list[int]:
+        """Ids for a letter without piece: its bytes if the model has those."""
+        return [self.byte_ids[b] for b in chr(letter).encode()] if self.byte_ids else [self.unknown]
+
+    def _learn(self, words: Sequence[str]) -> None:
+        """Encode words and remember them."""
+        for word, found in zip(words, self.segments(words)):
+            if found and min(found) < 0:
+                found = [i for piece in found for i in ([piece] if piece >= 0 else self._unknown_ids(-1 - piece))]
+            self.known[word] = array("i", found).tobytes()
+            self.known_letters += len(word)
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Piece ids of each whole text; none for null or empty text."""
+        split = [self.words.findall(self._prepared(text)) if text else [] for text in texts]
+        words = set().union(*split)
+        if self.known_letters > REMEMBERED_LETTERS:
+            # Frequent words are among these texts' too.
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+            self.known_letters = sum(map(len, self.known))
+        if new := list(words - self.known.keys()):
+            self._learn(new)
+        known = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), np.int32) for words in split]
+
+    def _prepared(self, text: str) -> str:
+        if self.changes_text:
+            return self.processor.normalize(text).replace(" ", SPACE)
+        return (SPACE if self.prefix else "") + text.replace(" ", SPACE)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Piece ids of the whole text; none for null or empty text."""
-        if not text:
-            return np.empty(0, np.int32)
-        if self.changes_text:
-            text = self.processor.normalize(text).replace(" ", SPACE)
-        else:
-            text = (SPACE if self.prefix else "") + text.replace(" ", SPACE)
-        found = map(self.known.__getitem__, self.words.findall(text))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        """``encode_all`` for one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray | None) -> str:
         """The text that ``ids`` stand for; "" for null."""
@@ -196,11 +221,6 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _shared(model: bytes) -> Broadcast:
-    """The content of the model's file, for all tasks."""
-    return SparkSession.active().sparkContext.broadcast(model)
-
-
 def _built(shared: Broadcast) -> PieceModel:
     """The model; it stays with the broadcast, which a Python worker keeps from task to task."""
     if not hasattr(shared, "piece_model"):
@@ -208,23 +228,60 @@ def _built(shared: Broadcast) -> PieceModel:
     return shared.piece_model
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Piece ids (array<int>) of each whole text; an empty array for null."""
-    shared = _shared(model)
-
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(_built(shared).encode)
-
-    return run(text)
-
-
-def decode(ids: Column, model: bytes) -> Column:
-    """Text of each array of piece ids; "" for null."""
-    shared = _shared(model)
-
-    @F.pandas_udf("string")
-    def run(rows: pd.Series) -> pd.Series:
-        return rows.map(_built(shared).decode)
-
-    return run(ids)
+def _slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into stretches of about ``SLICE_BYTES`` of text."""
+    for batch in batches:
+        offsets, row = text_bytes(batch.column(column))[1], 0
+        while row < batch.num_rows:
+            stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+            stop = min(max(stop, row + 1), batch.num_rows)
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", pieces: str = "pieces",
+                 decoded: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids (array<int>) of each whole text in column ``pieces``.
+
+    If ``decoded`` is given, a column of that name holds the text that the ids
+    stand for.  Columns that already have these names are replaced; all others,
+    repeated rows included, stay as they are.  Null and empty texts have no
+    pieces and decode to ""; an empty table stays empty.  A worker holds one
+    model and about a megabyte of text at a time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    added = [T.StructField(pieces, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    kept = [field for field in docs.schema.fields if field.name not in (pieces, decoded)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _built(shared)
+        for batch in _slices(batches, text):
+            ids = codec.encode_all(batch.column(text).to_pylist())
+            offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
+            columns = [batch.column(field.name) for field in kept]
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))))
+            if decoded:
+                columns.append(pa.array([codec.decode(i) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=[field.name for field in kept + added])
+
+    return docs.mapInArrow(run, T.StructType(kept + added))
+
+
+def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", text: str = "text") -> DataFrame:
+    """``docs`` with the text that the ids in column ``pieces`` stand for in column ``text``; "" for null.
+
+    Other columns are treated as in ``encode_texts``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = [field for field in docs.schema.fields if field.name != text]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _built(shared)
+        for whole in batches:
+            for row in range(0, whole.num_rows, 500):
+                batch = whole.slice(row, 500)
+                texts = [codec.decode(None if ids is None else np.asarray(ids, np.int32)) for ids in batch.column(pieces).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*[batch.column(field.name) for field in kept], pa.array(texts, pa.string())],
+                                                 names=[*[field.name for field in kept], text])
+
+    return docs.mapInArrow(run, T.StructType([*kept, T.StructField(text, T.StringType())]))
