@@ -84,10 +84,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def words(column: pa.Array, lower: bool = False, letters: np.ndarray = _IS_WORD) -> Iterator[tuple[int, Words]]:
     """Cut the column into pieces of about a megabyte: (first row, its words).
 
-    With ``lower``, A-Z count as a-z; no other letter is folded.
+    With ``lower``, A-Z count as a-z; no other letter is folded.  ``letters``
+    says of each byte whether words are made of it.
     """
     data, offsets = text_bytes(column)
     row = 0
@@ -96,12 +97,12 @@ def words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
         stop = min(max(stop, row + 1), len(column))
         piece = data[offsets[row]:offsets[stop]]
         bounds = offsets[row:stop + 1] - offsets[row]
-        yield row, _words_of(piece, bounds, lower)
+        yield row, _words_of(piece, bounds, lower, letters)
         row = stop
 
 
-def _words_of(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
-    inside = _IS_WORD[data]
+def _words_of(data: np.ndarray, bounds: np.ndarray, lower: bool, letters: np.ndarray) -> Words:
+    inside = letters[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
