@@ -9,6 +9,7 @@ vectors, computed JVM-side; a cold user or item gets no score (null).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.lookup import bounded_broadcast
 from tallyloom.recommenders.splits import fold_column
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, read_if_there
 
 RANKS = (10, 20)
 REG_PARAMS = (0.01, 0.1)
@@ -94,10 +95,29 @@ def mf_tune(
     best = min(rows, key=lambda row: (row[2], row[0], row[1]))
     return spark.createDataFrame(
         [(r, g, cv, (r, g, cv) == best) for r, g, cv in rows],
-        "factor_rank int, reg_param double, cv_rmse double, is_best boolean",
+        TUNING,
     )
 
 
+TUNING = "factor_rank int, reg_param double, cv_rmse double, is_best boolean"
+
+
+def kept_tuning(train: DataFrame, kept_dir: str, **options) -> DataFrame:
+    """``mf_tune`` of these ratings, read from ``kept_dir`` if an earlier job has tuned the same ones.
+
+    The result is one file, so a job that is stopped leaves all of it or nothing.
+    """
+    rows = F.sum(F.xxhash64("user", "item", "rating").cast("decimal(38,0)")).cast("string")
+    count, digest = train.agg(F.count("*"), F.coalesce(rows, F.lit("0"))).first()
+    path = f"{kept_dir.rstrip('/')}/{md5(f'{count} {digest} {sorted(options.items())}'.encode()).hexdigest()}"
+    kept = read_if_there(train.sparkSession, path, TUNING)
+    if kept.isEmpty():
+        mf_tune(train, **options).coalesce(1).write.mode("append").parquet(path)
+        kept = read_if_there(train.sparkSession, path, TUNING)
+    # Two jobs may have tuned at once.
+    return kept.dropDuplicates(["factor_rank", "reg_param"])
+
+
 def best_setting(tuning: DataFrame) -> tuple[int, float]:
     row = tuning.where(F.col("is_best")).first()
     return int(row["factor_rank"]), float(row["reg_param"])
@@ -166,7 +186,8 @@ def _with_baseline(pairs: DataFrame, means: DataFrame, offsets: DataFrame) -> Da
 
 
 def baseline_mf_fit(
-    train: DataFrame, setting: tuple[int, float] | None = None, max_iter: int = MAX_ITER, seed: int = SEED
+    train: DataFrame, setting: tuple[int, float] | None = None, max_iter: int = MAX_ITER, seed: int = SEED,
+    kept_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Latent factors of the residual after the popularity baseline (user mean + item offset).
 
@@ -174,13 +195,16 @@ def baseline_mf_fit(
     per-member and per-brand levels; factorising what the baseline leaves
     lets the factors model interactions only.  Without a ``setting`` (rank,
     L2) the best one for these residuals is found first, by cross-validation
-    on ``train`` alone.
+    on ``train`` alone; ``kept_dir`` keeps it for later jobs.
     """
     means, offsets = baseline_table(train)
     resid = materialize(_with_baseline(train.select("user", "item", "rating"), means, offsets).select(
         "user", "item", (F.col("rating") - F.col("_base")).alias("rating")
     ))
-    rank, reg_param = setting or best_setting(mf_tune(resid, seed=seed, max_iter=max_iter))
+    if setting is None:
+        options = {"seed": seed, "max_iter": max_iter}
+        setting = best_setting(kept_tuning(resid, kept_dir, **options) if kept_dir else mf_tune(resid, **options))
+    rank, reg_param = setting
     factors = factor_table(mf_fit(resid, rank, reg_param, max_iter, seed))
     return factors, means, offsets
 

@@ -79,6 +79,26 @@ def tile_similarities(q: pd.DataFrame, t: pd.DataFrame, methods, top_k: int | No
     return pd.concat(out, ignore_index=True) if out else empty
 
 
+def best_open_items(users: pd.DataFrame, items: pd.DataFrame, kept: int) -> pd.DataFrame:
+    """Each user's ``kept`` best unrated items, and those within rounding distance of the last.
+
+    ``users`` has user, user_mean, factors and rated (item ids); ``items`` has
+    item (ascending), offset and factors.  A prediction is the user's mean plus
+    the item's offset plus the product of their factors.
+    """
+    ids = items["item"].to_numpy()
+    scores = users["user_mean"].to_numpy()[:, None] + items["offset"].to_numpy()[None, :]
+    if len(users) and len(items) and len(users["factors"].iloc[0]):
+        scores = scores + np.stack(users["factors"].to_numpy()) @ np.stack(items["factors"].to_numpy()).T
+    is_open = np.ones(scores.shape, dtype=bool)
+    for row, rated in enumerate(users["rated"]):
+        place = np.searchsorted(ids, rated)
+        place = place[(place < len(ids)) & (ids[np.minimum(place, len(ids) - 1)] == rated)]
+        is_open[row, place] = False
+    row, place = np.nonzero(_best_per_row(np.where(is_open, scores, -np.inf), is_open, kept))
+    return pd.DataFrame({"user": users["user"].to_numpy()[row], "item": ids[place], "prediction": scores[row, place]})
+
+
 def _best_per_row(scores: np.ndarray, ok: np.ndarray, k: int) -> np.ndarray:
     """Keep each row's ``k`` best scores plus anything within rounding distance of the k-th."""
     if scores.shape[1] <= k:

@@ -12,6 +12,7 @@ from hashlib import md5
 from types import ModuleType
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,6 +43,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyloom/_runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The parquet table at ``path``; empty if it does not exist or its first write never ended."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at the shared folder so ``DataFrame.checkpoint`` works."""
     sc = spark.sparkContext

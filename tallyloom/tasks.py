@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans import approx, brands, cohort, funnel, ledger, merchants, upserts, wide_view
-from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, splits
+from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, recommend, splits
 from tallyloom.runtime import materialize, output_dir
 from tallyloom.sources import files, loaders
 from tallyloom.sources.extracts import ACTIVITY_FLAGS, ENROLLMENT_FLAGS, Extracts
@@ -356,11 +356,17 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
 # -- recommenders --------------------------------------------------------
 
 
+def _rated(x: Extracts) -> DataFrame:
+    return x.derived("brand_ratings", lambda: materialize(_brand_ratings(x)))
+
+
 def _matrix(x: Extracts) -> DataFrame:
-    return x.derived(
-        "rating_matrix",
-        lambda: materialize(matrix.rating_matrix(_brand_ratings(x).select("user", "item", "rating"))),
-    )
+    return x.derived("rating_matrix", lambda: materialize(matrix.rating_matrix(_rated(x).select("user", "item", "rating"))))
+
+
+def _tuning_dir(x: Extracts) -> str:
+    """Where the tuned settings of this delivery's factor models are kept."""
+    return output_dir(x.spark, "mf_tuning", x.folder)
 
 
 def _user_split(x: Extracts) -> DataFrame:
@@ -496,12 +502,13 @@ def _mf_train_rows(x: Extracts) -> DataFrame:
 
 def mf_tune(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated ALS error for each rank and L2 setting on the row hold-out's training rows."""
-    return factorization.mf_tune(_mf_train_rows(_x(spark, folder)))
+    x = _x(spark, folder)
+    return factorization.kept_tuning(_mf_train_rows(x), _tuning_dir(x))
 
 
 def _mf_model(x: Extracts):
     train = _mf_train_rows(x)
-    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(train)))
+    rank, reg = factorization.best_setting(factorization.kept_tuning(train, _tuning_dir(x)))
     return factorization.mf_fit(train, rank, reg), train, (rank, reg)
 
 
@@ -514,7 +521,7 @@ def mf_train(spark: SparkSession, folder: str) -> DataFrame:
 def _mf_predictions(x: Extracts) -> DataFrame:
     split = materialize(_row_split(x))
     train = split.where(F.col("split") == "train").select("user", "item", "rating")
-    rank, reg = factorization.best_setting(materialize(factorization.mf_tune(train)))
+    rank, reg = factorization.best_setting(factorization.kept_tuning(train, _tuning_dir(x)))
     factors = materialize(factorization.factor_table(factorization.mf_fit(train, rank, reg)))
     return factorization.mf_predict(factors, split.where(F.col("split") == "test"))
 
@@ -593,7 +600,7 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
     rows = _read_holdout(spark, f"{out}/triplets").where(~F.col("_rejected"))
     train = materialize(rows.where(F.col("split") == "train").select("user", "item", "rating"))
     test = rows.where(F.col("split") == "test").select("user", "item", "rating")
-    tuning = materialize(factorization.mf_tune(train))
+    tuning = materialize(factorization.kept_tuning(train, _tuning_dir(x)))
     tuning.write.mode("overwrite").parquet(f"{out}/tuning")
     rank, reg = factorization.best_setting(tuning)
     factors = materialize(factorization.factor_table(factorization.mf_fit(train, rank, reg)))
@@ -613,33 +620,81 @@ def mf_holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None
     )
 
 
-def _mf_user_split_predictions(s: DataFrame) -> DataFrame:
+def _mf_user_split_predictions(x: Extracts, s: DataFrame) -> DataFrame:
     fit_rows = materialize(s.where(F.col("split").isin("train", "known")).select("user", "item", "rating"))
-    factors, means, offsets = factorization.baseline_mf_fit(fit_rows)
+    factors, means, offsets = factorization.baseline_mf_fit(fit_rows, kept_dir=_tuning_dir(x))
     return factorization.baseline_mf_predict(materialize(factors), means, offsets, _truth(s))
 
 
 def mf_user_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline-plus-factors error on the shared user split."""
-    s = _user_split(_x(spark, folder))
-    return evaluation.prediction_accuracy(_mf_user_split_predictions(s), _truth(s))
+    x = _x(spark, folder)
+    s = _user_split(x)
+    return evaluation.prediction_accuracy(_mf_user_split_predictions(x, s), _truth(s))
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """One accuracy row per model on the shared user split."""
-    s = _user_split(_x(spark, folder))
+    return _comparison(_x(spark, folder))
+
+
+def _comparison(x: Extracts) -> DataFrame:
+    s = _user_split(x)
     truth = _truth(s)
     ubcf = materialize(neighbors.ubcf_all_methods(s, nn=50))
     per_model = {"popular": popular.popular_predict(s)}
     for m in neighbors.METHODS:
         per_model[f"ubcf_{m}"] = ubcf.where(F.col("method") == m)
-    per_model["mf"] = _mf_user_split_predictions(s)
+    per_model["mf"] = _mf_user_split_predictions(x, s)
     acc = evaluation.accuracy_by_method(per_model, truth)
     return acc.select(
         F.col("method").alias("model"), "rmse", "mse", "mae", "n_scored", "coverage"
     )
 
 
+# -- recommendations ------------------------------------------------------
+
+RECOMMENDATION = "member_id string, pos int, brand_code string, prediction double, model string"
+
+
+def top_n_recommendations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each member's five best unrated brands by the model with the least hold-out error, as a table."""
+    out = out_dir or output_dir(spark, "top_n_recommendations", folder)
+    x = _x(spark, folder)
+    best = _comparison(x).where("rmse is not null").orderBy("rmse", "model").first()
+    # Without a scored rating, all models are as good.
+    model = best["model"] if best else "popular"
+    rated = _rated(x)
+    found = recommend.recommend(_matrix(x), model, kept_dir=_tuning_dir(x))
+    named = (
+        found.join(rated.select("user", "member_id").distinct(), "user")
+        .join(rated.select("item", "brand_code").distinct(), "item")
+        .select("member_id", "pos", "brand_code", "prediction", F.lit(model).alias("model"))
+    )
+    named.write.mode("overwrite").parquet(out)
+    return spark.read.schema(RECOMMENDATION).parquet(out)
+
+
+BACKTEST_DATE = "2025-01-01 00:00:00"
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations from visits before the date against the brands that members first visited later."""
+    x = _x(spark, folder)
+    visits = materialize(_partner_visits(x))
+    is_past = F.col("point_ts") < F.lit(BACKTEST_DATE).cast("timestamp_ntz")
+    past = visits.where(is_past)
+    rated = materialize(brands.brand_ratings(brands.member_brand_counts(past), brands.eligible_members(past)))
+    later = visits.where(~is_past).select("member_id", "brand_code").distinct()
+    new_items = materialize(
+        later.join(rated.select("member_id", "user").distinct(), "member_id")
+        .join(rated.select("brand_code", "item").distinct(), "brand_code")
+        .join(rated.select("user", "item"), ["user", "item"], "left_anti")
+        .select("user", "item")
+    )
+    return recommend.backtest(rated.select("user", "item", "rating"), new_items, kept_dir=_tuning_dir(x))
+
+
 # -- incremental maintenance ----------------------------------------------
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
