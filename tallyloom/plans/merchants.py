@@ -127,14 +127,8 @@ def label_merchants(
 
 def activity_band(labelled: DataFrame, lo: int = BAND_LO, hi: int = BAND_HI) -> DataFrame:
     """Members whose labelled row count ``n`` (repeats counted) lies in ``[lo, hi]``."""
-    return (
-        # Spread pooled accounts first: rows may still lie partitioned by member.
-        labelled.select("member_id", "point_ts", "source_id")
-        .repartition("member_id", "point_ts", "source_id")
-        .groupBy("member_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n").between(lo, hi))
-    )
+    # Rows are counted where they lie; only counts per member are shuffled.
+    return labelled.groupBy("member_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n").between(lo, hi))
 
 
 def band_transactions(labelled: DataFrame, band: DataFrame) -> DataFrame:

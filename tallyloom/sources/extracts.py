@@ -53,6 +53,12 @@ def _csv(spark: SparkSession, null_value: str, line_breaks: bool) -> DataFrameRe
     return reader.option("escape", '"').option("mode", "PERMISSIVE").option("nullValue", null_value)
 
 
+def read_text_extract(spark: SparkSession, folder: str, name: str, null_value: str = "NA", line_breaks: bool = False) -> DataFrame:
+    """A CSV extract with all columns as the text delivered."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
+    return _csv(spark, null_value, line_breaks).schema(text).csv(extract_path(folder, name, "csv"))
+
+
 def unreadable_values(
     spark: SparkSession, folder: str, name: str, null_value: str = "NA", line_breaks: bool = False
 ) -> DataFrame:
@@ -61,9 +67,8 @@ def unreadable_values(
     Such values are read as null.
     """
     fields = SCHEMAS[name].fields
-    text = _csv(spark, null_value, line_breaks).schema(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
     bad = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name) for f in fields]
-    return text.csv(extract_path(folder, name, "csv")).agg(*bad).unpivot([], [f.name for f in fields], "column", "unreadable")
+    return read_text_extract(spark, folder, name, null_value, line_breaks).agg(*bad).unpivot([], [f.name for f in fields], "column", "unreadable")
 
 
 def with_flags(df: DataFrame, names: list[str]) -> DataFrame:

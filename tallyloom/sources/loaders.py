@@ -21,10 +21,6 @@ from tallyloom.sources.extracts import (
 )
 from tallyloom.sources.schemas import SCHEMAS
 
-# Rules are applied as one nested expression; a rule table larger than this
-# is not a rule table.
-MAX_RULES = 10_000
-
 
 def load_account_balance(raw: DataFrame) -> DataFrame:
     """One row per member; rows sharing a member key are identical copies."""
@@ -98,12 +94,10 @@ def load_merchant_rules(raw: DataFrame) -> DataFrame:
 def ordered_rules(rules: DataFrame) -> list[tuple[str, str]]:
     """The rule table as ``(pattern, replacement)`` pairs in application order.
 
-    The table is bounded (checked against ``MAX_RULES``) and is needed on the
-    driver to build one column expression.
+    Rules are written by hand and do not grow with the ledger; they are needed
+    where the plan is made, as each is part of one column expression.
     """
-    rows = rules.select("rule_seq", "pattern", "replacement").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} merchant rules")
+    rows = rules.select("rule_seq", "pattern", "replacement").collect()
     rows.sort(key=lambda r: r["rule_seq"])
     return [(r["pattern"], r["replacement"] or "") for r in rows]
 

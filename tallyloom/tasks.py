@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans import approx, brands, cohort, funnel, ledger, merchants, upserts, wide_view
+from tallyloom.plans import activity, approx, brands, cohort, funnel, ledger, merchants, reports, rules, upserts, wide_view
 from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, recommend, splits
 from tallyloom.runtime import materialize, output_dir
 from tallyloom.sources import files, loaders
@@ -695,6 +695,50 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.backtest(rated.select("user", "item", "rating"), new_items, kept_dir=_tuning_dir(x))
 
 
+# -- reports --------------------------------------------------------------
+
+
+def brand_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, points, members, new and returning members per brand and month."""
+    return reports.brand_monthly_report(_partner_visits(_x(spark, folder)))
+
+
+def brand_affinity_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Members shared by each pair of brands, against what independent visits would give."""
+    return reports.brand_affinity_lift(materialize(_partner_visits(_x(spark, folder)).select("member_id", "brand_code").distinct()))
+
+
+def member_activity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's active months and longest unbroken run of them."""
+    return activity.member_activity_history(_x(spark, folder).activity)
+
+
+def activity_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The chance that each member is active in the latest month, from what was known before it, as a table."""
+    out = out_dir or output_dir(spark, "activity_forecast", folder)
+    x = _x(spark, folder)
+    activity.activity_forecast(x.activity, x.ledger).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def activity_forecast_error(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Error of the activity forecast beside that of giving everyone the same chance."""
+    out = out_dir or output_dir(spark, "activity_forecast_error", folder)
+    return activity.forecast_error(activity_forecast(spark, folder, out), _x(spark, folder).activity)
+
+
+def merchant_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant text rule what it changes, to find dead and harmful ones."""
+    x = _x(spark, folder)
+    return rules.merchant_rule_coverage(x.ledger, x.rules)
+
+
+def merchant_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned merchant texts that are nearly the same, to find missing rules."""
+    x = _x(spark, folder)
+    return rules.merchant_rule_candidates(x.ledger, _merchant_map(x))
+
+
 # -- incremental maintenance ----------------------------------------------
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
