@@ -1,12 +1,12 @@
 """Incremental maintenance of the brand ratings table and the merchant text map.
 
-The ratings table is stored partitioned by a hash bucket of the member key.
 A merge recomputes only members with new visits, over all their visits, and
-rewrites only the buckets holding them (dynamic partition overwrite); every
-other bucket's files are untouched.  Repeating a merge changes nothing.
+rewrites only the buckets of the ratings table that hold them.  Repeating a
+merge changes nothing, and a merge that is stopped leaves the table as it was.
 
 The merchant map only grows: descriptions never seen before are cleaned and
-appended; existing entries are never rewritten.
+appended; existing entries are never rewritten.  What a stopped write left out is
+cleaned by the next job.
 """
 
 from __future__ import annotations
@@ -16,53 +16,15 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.bucketed import read_buckets, replace_rows, write_buckets
 from tallyloom.plans import brands
 from tallyloom.plans.merchants import normalize_merchants
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, read_if_there
 from tallyloom.sources.loaders import ordered_rules
 
-BUCKETS = 64
 RATING_KEY = ["member_id", "brand_code"]
-
-
-def _bucket(col: str = "member_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def replace_in_buckets(
-    spark: SparkSession, table_dir: str, changes: DataFrame, replace_keys: list[str]
-) -> None:
-    """Replace the rows matching ``changes`` on ``replace_keys``, rewriting only touched buckets.
-
-    The table is partitioned by a hash bucket of ``member_id``.  Rows of the
-    touched buckets whose ``replace_keys`` appear in ``changes`` are replaced
-    by the changed rows; other rows and buckets are left as they are.
-    Applying the same changes twice gives the same table.
-    """
-    changes = materialize(changes.withColumn("bucket", _bucket()))
-    if changes.isEmpty():
-        return
-    current = _read_or_none(spark, table_dir)
-    if current is None:
-        changes.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
-        return
-    touched = current.join(changes.select("bucket").distinct(), "bucket", "left_semi")
-    kept = touched.join(changes.select(*replace_keys).distinct(), replace_keys, "left_anti")
-    merged = materialize(kept.unionByName(changes.select(*current.columns)))
-    merged.hint("rebalance", "bucket").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(table_dir)
+RATINGS = "member_id string, brand_code string, rating double"
+MERCHANT_MAP = "description string, clean_description string"
 
 
 def _ratings(visits: DataFrame) -> DataFrame:
@@ -75,13 +37,11 @@ def _visits(ledger: DataFrame, active: DataFrame, first_locations: DataFrame) ->
 
 def write_ratings_table(ratings: DataFrame, table_dir: str) -> None:
     """Write ``(member_id, brand_code, rating)`` bucketed by member, replacing the table."""
-    ratings.select(*RATING_KEY, "rating").withColumn("bucket", _bucket()).hint(
-        "rebalance", "bucket"
-    ).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    write_buckets(ratings.select(*RATING_KEY, F.col("rating").cast("double")), table_dir, "member_id")
 
 
 def read_ratings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*RATING_KEY, "rating")
+    return read_buckets(spark, table_dir, RATINGS)
 
 
 def merge_ratings(
@@ -93,38 +53,19 @@ def merge_ratings(
     first_locations: DataFrame,
 ) -> DataFrame:
     """Merge later postings into the ratings table; returns the inserted/updated/deleted counts."""
-    affected = _visits(new_postings, active, first_locations).select("member_id").distinct()
-    affected = materialize(affected.withColumn("bucket", _bucket()))
-    recomputed = _ratings(
-        _visits(ledger_all.join(affected.select("member_id"), "member_id", "left_semi"), active, first_locations)
+    affected = materialize(_visits(new_postings, active, first_locations).select("member_id").distinct())
+    new = materialize(
+        _ratings(_visits(ledger_all.join(affected, "member_id", "left_semi"), active, first_locations))
+        .select(*RATING_KEY, F.col("rating").cast("double"))
     )
-    current = spark.read.parquet(table_dir)
-    touched = current.join(affected.select("bucket").distinct(), "bucket", "left_semi")
-    old = touched.join(affected.select("member_id"), "member_id", "left_semi").select(*RATING_KEY, "rating")
-    kept = touched.join(affected.select("member_id"), "member_id", "left_anti").select(*RATING_KEY, "rating")
-    new = materialize(recomputed.select(*RATING_KEY, "rating"))
-    old = materialize(old)
+    old = read_ratings_table(spark, table_dir).join(affected, "member_id", "left_semi")
     diff = old.alias("o").join(new.alias("n"), RATING_KEY, "full_outer")
-    report = diff.agg(
-        F.count(F.when(F.col("o.rating").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("o.rating").isNotNull() & F.col("n.rating").isNotNull() & (F.col("o.rating") != F.col("n.rating")), 1)).alias("updated"),
-        F.count(F.when(F.col("n.rating").isNull(), 1)).alias("deleted"),
-    )
-    report = materialize(report)
-    rewritten = materialize(kept.unionByName(new).withColumn("bucket", _bucket()))
-    emptied = affected.select("bucket").distinct().join(rewritten.select("bucket").distinct(), "bucket", "left_anti")
-    if emptied.limit(1).count():
-        # A bucket losing all its rows cannot be replaced by dynamic overwrite; rewrite the table.
-        full = materialize(
-            current.join(affected.select("bucket").distinct(), "bucket", "left_anti")
-            .select(*RATING_KEY, "rating", "bucket")
-            .unionByName(rewritten)
-        )
-        full.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
-    else:
-        rewritten.hint("rebalance", "bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(table_dir)
+    report = materialize(diff.agg(
+        F.count_if(F.col("o.rating").isNull()).alias("inserted"),
+        F.count_if(F.col("o.rating") != F.col("n.rating")).alias("updated"),
+        F.count_if(F.col("n.rating").isNull()).alias("deleted"),
+    ))
+    replace_rows(spark, table_dir, RATINGS, "member_id", affected, new)
     return report
 
 
@@ -147,16 +88,17 @@ def brand_ratings_upsert(
     return read_ratings_table(spark, table_dir), report
 
 
-def write_merchant_map(merchant_map: DataFrame, map_dir: str) -> None:
-    merchant_map.select("description", "clean_description").write.mode("overwrite").parquet(map_dir)
+def read_merchant_map(spark: SparkSession, map_dir: str) -> DataFrame:
+    """(description, clean_description), one row per description; empty before the first write ends."""
+    # Two jobs may have added the same description at once.
+    return read_if_there(spark, map_dir, MERCHANT_MAP).dropDuplicates(["description"])
 
 
 def extend_merchant_map(spark: SparkSession, map_dir: str, descriptions: DataFrame, rules: DataFrame) -> int:
     """Clean and append only descriptions not yet in the map; returns how many were added."""
-    known = spark.read.parquet(map_dir).select("description")
+    known = read_if_there(spark, map_dir, MERCHANT_MAP).select("description")
     unseen = descriptions.select("description").where(F.col("description").isNotNull()).distinct()
-    unseen = unseen.join(known, "description", "left_anti")
-    added = materialize(normalize_merchants(unseen, rules))
+    added = materialize(normalize_merchants(unseen.join(known, "description", "left_anti"), rules))
     n = added.count()
     if n:
         added.write.mode("append").parquet(map_dir)
@@ -170,21 +112,16 @@ def kept_merchant_map(spark: SparkSession, descriptions: DataFrame, rules: DataF
     rules have a map of their own.
     """
     chain = md5(repr(ordered_rules(rules)).encode()).hexdigest()[:16]
-    map_dir, schema = f"{maps_dir.rstrip('/')}/rules-{chain}", "description string, clean_description string"
-    if _read_or_none(spark, map_dir) is None:
-        write_merchant_map(normalize_merchants(descriptions, rules), map_dir)
-    else:
-        extend_merchant_map(spark, map_dir, descriptions, rules)
-    # Two jobs may have added the same description at once.
-    kept = spark.read.schema(schema).parquet(map_dir).dropDuplicates(["description"])
-    return kept.join(descriptions.select("description").distinct(), "description", "left_semi")
+    map_dir = f"{maps_dir.rstrip('/')}/rules-{chain}"
+    extend_merchant_map(spark, map_dir, descriptions, rules)
+    return read_merchant_map(spark, map_dir).join(descriptions.select("description").distinct(), "description", "left_semi")
 
 
 def merchant_map_upsert(
     spark: SparkSession, ledger: DataFrame, rules: DataFrame, cutoff: str, map_dir: str
 ) -> tuple[DataFrame, int]:
-    """Map from postings before ``cutoff``, extended with later descriptions; returns (map, added)."""
+    """Map with the postings before ``cutoff``, then extended with later descriptions; returns (map, added)."""
     ts = F.lit(cutoff).cast("timestamp_ntz")
-    write_merchant_map(normalize_merchants(ledger.where(F.col("posted_ts") < ts), rules), map_dir)
+    extend_merchant_map(spark, map_dir, ledger.where(F.col("posted_ts") < ts), rules)
     added = extend_merchant_map(spark, map_dir, ledger.where(F.col("posted_ts") >= ts), rules)
-    return spark.read.parquet(map_dir), added
+    return read_merchant_map(spark, map_dir), added
