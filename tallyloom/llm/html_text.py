@@ -9,6 +9,8 @@ table cells line up in columns.  Scripts are not run, so ``noscript`` shows.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
@@ -45,8 +47,8 @@ IMPLIED_END = {
 }
 # No end tag reaches out of these.
 CELLS = frozenset({"td", "th", "caption", "table"})
-# Deeper elements hang beside, not below, one another.
-MAX_DEPTH = 200
+# Widest and tallest cell that HTML allows.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 # Cells are padded up to this width; longer ones push their row out.
 MAX_COLUMN = 40
 
@@ -57,6 +59,9 @@ _MARKUP = re.compile(
 _HIDING = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*)?(?:([.#])([\w-]+))?")
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+# Groups of rules that a screen always applies; others depend on its size or are for paper.
+_SCREEN = re.compile(r"@media\s+(?:only\s+)?(?:screen|all)|@layer\b.*", re.I | re.S)
 _SPACE = " \t\n\r\f"
 _SPACES = re.compile(f"[{_SPACE}]+")
 
@@ -74,15 +79,18 @@ def parse(html: str) -> tuple[Node, str]:
     """The page's element tree and the text of its style sheets."""
     root = Node("html")
     open_nodes, styles, at = [root], [], 0
+    # Where in open_nodes each tag's elements are, so that any depth costs the same.
+    places: defaultdict[str, list[int]] = defaultdict(list)
     last = html.rfind(">") + 1  # no tag ends later
 
+    def innermost(tags: set[str] | frozenset[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
+
     def close(tags: set[str] | frozenset[str], barrier: set[str] | frozenset[str]) -> None:
-        for i in range(len(open_nodes) - 1, 0, -1):
-            if open_nodes[i].tag in tags:
-                del open_nodes[i:]
-                return
-            if open_nodes[i].tag in barrier:
-                return
+        place = innermost(tags)
+        if place and place >= innermost(barrier):
+            while len(open_nodes) > place:
+                places[open_nodes.pop().tag].pop()
 
     while found := _MARKUP.search(html, at, max(at, last)):
         if found.start() > at:
@@ -119,20 +127,33 @@ def parse(html: str) -> tuple[Node, str]:
                 styles.append(content)
             if end:
                 at = html.find(">", at) + 1 or len(html)
-        elif tag not in VOID and len(open_nodes) < MAX_DEPTH:
+        elif tag not in VOID:
+            places[tag].append(len(open_nodes))
             open_nodes.append(node)
     if at < len(html):
         open_nodes[-1].children.append(unescape(html[at:].partition("<!--")[0]))
     return root, "\n".join(styles)
 
 
+def _screen_rules(css: str) -> Iterator[tuple[str, str]]:
+    """(selectors, declarations) of the rules that hold on a screen without further conditions."""
+    at, around = 0, []
+    for brace in re.finditer("[{}]", css := _CSS_COMMENT.sub("", css)):
+        text, at = css[at:brace.start()], brace.end()
+        if brace[0] == "{":
+            around.append(text.rpartition(";")[2].strip())
+        elif around:
+            selectors, media = around.pop(), [outer for outer in around if outer.startswith("@")]
+            if not selectors.startswith("@") and all(_SCREEN.fullmatch(outer) for outer in media):
+                yield selectors, text
+
+
 def hiding_selectors(css: str) -> set[tuple[str, str, str]]:
     """(tag, "." or "#", name) of the simple selectors that a style sheet hides."""
     found = set()
     if _HIDING.search(css):
-        for rule in css.split("}"):
-            selectors, _, body = rule.rpartition("{")
-            if _HIDING.search(body):
+        for selectors, declarations in _screen_rules(css):
+            if _HIDING.search(declarations):
                 for selector in selectors.split(","):
                     match = _SIMPLE_SELECTOR.fullmatch(selector.strip())
                     if match and match[0]:
@@ -140,12 +161,16 @@ def hiding_selectors(css: str) -> set[tuple[str, str, str]]:
     return found
 
 
+def _attributes(node: Node) -> dict[str, str]:
+    return {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(node.attributes)}
+
+
 def _is_hidden(node: Node, selectors: set[tuple[str, str, str]]) -> bool:
     if node.tag in HIDDEN:
         return True
     if not selectors and not (node.attributes and _HIDING.search(node.attributes)):
         return False
-    attributes = {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(node.attributes)}
+    attributes = _attributes(node)
     if "hidden" in attributes or _HIDING.search(attributes.get("style", "")):
         return True
     marks = [("", "")] + [(".", c) for c in attributes.get("class", "").split()] + [("#", attributes.get("id", ""))]
@@ -208,7 +233,8 @@ class Page:
         return self.lines
 
 
-def _render(node: Node, page: Page, selectors: set, verbatim: bool = False) -> None:
+def _render(node: Node, page: Page, selectors: set, verbatim: bool = False) -> Iterator[Iterator]:
+    """Write the node's content to ``page``; yields the steps to be done before it goes on."""
     number = 0
     for child in node.children:
         if isinstance(child, str):
@@ -224,75 +250,107 @@ def _render(node: Node, page: Page, selectors: set, verbatim: bool = False) -> N
             page.end_line(keep_empty=bool(page.line))
         elif tag == "table":
             page.part(1)
-            _render_table(child, page, selectors)
+            yield _render_table(child, page, selectors)
             page.part(1)
         elif tag == "li":
             number += 1
             item = Page()
-            _render(child, item, selectors)
+            yield _render(child, item, selectors)
             mark = f"{number}. " if node.tag == "ol" else "- "
             page.add(item.done(), mark, " " * len(mark))
         elif tag in ("td", "th"):  # outside any table
             page.space = True
-            _render(child, page, selectors)
+            yield _render(child, page, selectors)
             page.space = True
         else:
             gap = 1 if tag in SPACED and not (tag in LISTS and node.tag == "li") else 0
             apart = gap or tag in BLOCK or tag == "tr"
             if apart:
                 page.part(gap)
-            _render(child, page, selectors, verbatim or tag in ("pre", "textarea", "xmp"))
+            yield _render(child, page, selectors, verbatim or tag in ("pre", "textarea", "xmp"))
             if apart:
                 page.part(gap)
 
 
-def _render_table(table: Node, page: Page, selectors: set) -> None:
+def _span(cell: Node, name: str, most: int) -> int:
+    """How many columns or rows a cell takes up."""
+    value = _attributes(cell).get(name, "") if cell.attributes else ""
+    return min(most, max(1, int(value))) if value.isascii() and value.isdigit() else 1
+
+
+def _render_table(table: Node, page: Page, selectors: set) -> Iterator[Iterator]:
     """Cells in columns; whatever is in no cell comes before them."""
-    rows: list[list[list[str]]] = []
+    rows: list[list[Node]] = []
     loose = Node("div")
-
-    def gather(node: Node) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                loose.children.append(child)
-            elif _is_hidden(child, selectors):
-                continue
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
-            elif child.tag == "tr":
-                cells = []
-                for cell in child.children:
-                    if isinstance(cell, str) or cell.tag not in ("td", "th"):
-                        loose.children.append(cell)
-                    elif not _is_hidden(cell, selectors):
-                        inner = Page()
-                        _render(cell, inner, selectors)
-                        cells.append(inner.done())
-                rows.append(cells)
-            else:
-                loose.children.append(child)
-
-    gather(table)
-    _render(loose, page, selectors)
+    left = table.children[::-1]
+    while left:
+        child = left.pop()
+        if isinstance(child, str):
+            loose.children.append(child)
+        elif _is_hidden(child, selectors):
+            continue
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            left.extend(reversed(child.children))
+        elif child.tag == "tr":
+            is_cell = [not isinstance(cell, str) and cell.tag in ("td", "th") for cell in child.children]
+            loose.children.extend(cell for cell, known in zip(child.children, is_cell) if not known)
+            rows.append([cell for cell, known in zip(child.children, is_cell) if known and not _is_hidden(cell, selectors)])
+        else:
+            loose.children.append(child)
+    yield _render(loose, page, selectors)
     page.end_line()
-    widths: list[int] = []
-    for cells in rows:
-        widths.extend([0] * (len(cells) - len(widths)))
-        for i, cell in enumerate(cells):
-            widths[i] = min(MAX_COLUMN, max([widths[i], *map(len, cell)]))
-    for cells in rows:
-        for k in range(max(map(len, cells), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(cells))
+
+    # Per row its cells: column, columns taken up, lines.
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # rows that a cell from above still reaches down, by column
+    widths: defaultdict[int, int] = defaultdict(int)
+    for row in rows:
+        column, cells, reaching = 0, [], {}
+        for cell in row:
+            while taken.get(column, 0):
+                column += 1
+            inner = Page()
+            yield _render(cell, inner, selectors)
+            lines, across, down = inner.done(), _span(cell, "colspan", MOST_COLUMNS), _span(cell, "rowspan", MOST_ROWS)
+            cells.append((column, across, lines))
+            if across == 1:
+                widths[column] = min(MAX_COLUMN, max([widths[column], *map(len, lines)]))
+            if down > 1:
+                reaching.update(dict.fromkeys(range(column, column + across), down - 1))
+            column += across
+        taken = {place: rest - 1 for place, rest in taken.items() if rest > 1} | reaching
+        placed.append(cells)
+    starts, start = [], 0
+    for column in range(max((column for cells in placed for column, _, _ in cells), default=-1) + 1):
+        starts.append(start)
+        start += widths[column] + 2
+    for cells in placed:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                if k < len(lines) and lines[k]:
+                    # A long cell pushes the next one out, two spaces on.
+                    line = line.ljust(max(starts[column], len(line) + 2 if line else 0)) + lines[k]
             page.add([line.rstrip()])
 
 
+def _run(task: Iterator) -> None:
+    """Do a task and those it yields, innermost first, however deep they lie."""
+    tasks = [task]
+    while tasks:
+        if (inner := next(tasks[-1], None)) is None:
+            tasks.pop()
+        else:
+            tasks.append(inner)
+
+
 def visible_text(html: str | None) -> str:
     """All text that a reader of the page sees; "" for null or an empty page."""
     if not html:
         return ""
     root, css = parse(html)
     page = Page()
-    _render(root, page, hiding_selectors(css))
+    _run(_render(root, page, hiding_selectors(css)))
     return "\n".join(page.done())
 
 

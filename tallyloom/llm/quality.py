@@ -3,7 +3,8 @@
 Two classifiers look at different sides of a page: one at its text (words and
 the shapes of words), one at what surrounds it (source, language, length and
 layout figures).  In each round both score all unlabelled documents, and each
-passes the documents it is surest of to the other as if they were labelled.
+passes the documents it is surest of to the other as if they were labelled: a
+fixed share of all different texts, so they grow with the corpus.
 At the end each view's scores are calibrated on labelled documents that neither
 was trained on, and the two are combined to score every document.
 """
@@ -26,15 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.words import shape_hashes, text_bytes, words
+from tallyloom.operators.lookup import bounded_broadcast
 from tallyloom.runtime import scratch_dir
 
 # Labelled documents used, chosen by the hash of their ids; a fifth of them only calibrates.
 LABELLED_ROWS = 20_000
 ROUNDS = 2
-# Documents that a view passes on per round and class, and how sure it must be.
-PASSED_ON, SURE = 500, 0.95
-# Training rows are bounded by the figures above: few tasks spare each of the many fitting steps a shuffle.
-FIT_TASKS = 4
+# Share of all different texts that a view passes on per round and class, and how sure it must be.
+PASSED_SHARE, SURE = 0.08, 0.95
+# Training rows per task: few tasks spare each of the many fitting steps a shuffle.
+FIT_TASKS, FIT_ROWS = 4, 50_000
 # Each step of a fit is a Spark job; further steps change no more than a document's last decimals.
 FIT_STEPS = 15
 TEXT_FEATURES = 1 << 15
@@ -140,7 +142,7 @@ VIEWS = {"text": TextView, "page": PageView}
 def _balanced(rows: DataFrame) -> DataFrame:
     """With weights under which both classes count the same."""
     good, total = rows.agg(F.sum("label"), F.count("*")).first()
-    return rows.coalesce(FIT_TASKS).withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
+    return rows.coalesce(max(FIT_TASKS, -(-total // FIT_ROWS))).withColumn("weight", F.when(F.col("label") == 1, total / (2 * good)).otherwise(total / (2 * (total - good))))
 
 
 def _fit(training: dict[str, DataFrame]) -> dict[str, TextView | PageView]:
@@ -183,20 +185,20 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     models = _fit(training)
     given = labelled.select("doc_id")
     for number in range(ROUNDS):
-        margins = described.join(F.broadcast(given), "doc_id", "left_anti")
+        margins = described.join(bounded_broadcast(given), "doc_id", "left_anti")
         for view, model in models.items():
             margins = model.margin(margins, f"{view}_margin")
-        margins.select("doc_id", "text_margin", "page_margin").write.parquet(f"{folder}/margins-{number}")
+        # Copies of a text have equal terms, hence equal margins: one of them speaks for all.
+        one = F.min_by(F.struct("doc_id", "page_margin"), F.xxhash64("doc_id")).alias("one")
+        margins.groupBy("text_margin").agg(one).select("text_margin", "one.*").write.parquet(f"{folder}/margins-{number}")
         margins = spark.read.parquet(f"{folder}/margins-{number}")
         for view, other in (("text", "page"), ("page", "text")):
-            margin, sure = F.col(f"{view}_margin"), F.log(F.lit(SURE / (1 - SURE)))
-            surest = [
-                margins.where(sign * margin > sure).orderBy(F.desc(sign * margin), F.xxhash64("doc_id")).limit(PASSED_ON)
-                .select("doc_id", F.lit(label).alias("label")) for sign, label in ((1, 1.0), (-1, 0.0))
-            ]
-            passed = F.broadcast(surest[0].union(surest[1]).dropDuplicates(["doc_id"]))
+            margin, sure = F.col(f"{view}_margin"), log(SURE / (1 - SURE))
+            low, high = margins.agg(F.percentile_approx(margin, [PASSED_SHARE, 1 - PASSED_SHARE], 10_000)).first()[0] or (0.0, 0.0)
+            label = F.when(margin >= max(high, sure), 1.0).when(margin <= min(low, -sure), 0.0)
+            passed = margins.select("doc_id", label.alias("label")).where("label is not null")
             path = f"{folder}/for-{other}-{number}"
-            described.join(passed, "doc_id").write.parquet(path)
+            described.join(bounded_broadcast(passed), "doc_id").write.parquet(path)
             training[other] = training[other].unionByName(spark.read.parquet(path))
             given = given.union(spark.read.parquet(path).select("doc_id"))
         models = _fit(training)

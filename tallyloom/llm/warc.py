@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Uncompressed payload per shard, and compressed bytes after which a file is complete.
-# Pages shrink to about half, so a full shard has several files.
-SHARD_BYTES = 32 << 20
-FILE_BYTES = 4 << 20
-# Larger archives have larger shards.
-MOST_SHARDS = 10_000
+# Pages shrink to about half or less, so a full shard has one or two files.
+SHARD_BYTES = 128 << 20
+FILE_BYTES = 32 << 20
+# Compressed bytes that a task reads, at least a file; small archives are read file by file.
+READ_BYTES, FILES_READ_ALONE = 128 << 20, 1000
 # Ids looked at per shard to place its borders.
 BORDER_IDS = 64
 
@@ -116,7 +116,7 @@ def write_warc(pages: DataFrame, folder: str, date: datetime = datetime(2000, 1,
     records = pages.select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     slim = records.select("page_id", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
     total, size = slim.agg(F.count("*"), F.sum("size")).first()
-    borders = shard_borders(slim.select("page_id"), min(MOST_SHARDS, max(1, -(-(size or 0) // shard_bytes))), total)
+    borders = shard_borders(slim.select("page_id"), max(1, -(-(size or 0) // shard_bytes)), total)
 
     sharing = slim.where(F.col("size") >= revisit_bytes).select("page_id", "digest")
     firsts = (sharing.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
@@ -252,4 +252,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 if kept:
                     yield pa.RecordBatch.from_pylist(kept, schema=schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    count, size = manifest.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    # An explicit number, as names alone are so few bytes that Spark would put them into one task.
+    tasks = max(1, min(count, FILES_READ_ALONE), -(-size // READ_BYTES))
+    return manifest.select("file").repartitionByRange(tasks, "file").mapInArrow(read, RECORDS)

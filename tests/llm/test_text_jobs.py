@@ -21,6 +21,22 @@ def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+def test_style_sheets_hide_only_what_a_screen_hides():
+    css = "/* } */ @media print { .a {color: red} .b {display: none} } @media screen {.c{display:none}} @media (max-width: 9px) {.d{display:none}} .e{display:none}"
+    page = f"<style>{css}</style>" + "".join(f"<p class={c}>{c}</p>" for c in "abcde")
+    assert html_text.visible_text(page) == "a\n\nb\n\nd"
+
+
+def test_spanning_cells_keep_the_columns():
+    page = """<table><tr><td>a<td>bb<td>c<tr><td colspan=2>wide cell<td>z<tr><td rowspan="2">r<td>1<td>2<tr><td>3<td>4
+              <tr><td colspan=x>p<td colspan=0>q</table>"""
+    assert html_text.visible_text(page) == "a  bb  c\nwide cell  z\nr  1   2\n   3   4\np  q"
+
+
+def test_hidden_and_listed_text_at_any_depth():
+    assert html_text.visible_text("<b>" * 30_000 + "<i hidden>no</i><ul><li>x</ul>") == "- x"
+
+
 def test_hostile_pages_end():
     for html in ("<div>" * 20_000, '<a "' * 20_000, "<table><tr><td>" * 5_000, "<" * 50_000):
         html_text.visible_text(html)
@@ -110,6 +126,32 @@ def test_archives_read_back(spark, out_dir):
 def test_a_full_shard_has_several_files(spark, out_dir):
     words = F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.sha2(F.concat_ws(" ", "id", i), 256))
     pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.array_join(words, " ").alias("html"))
-    manifest = warc.write_warc(pages, out_dir).collect()
+    # Shards and files at a sixth of their size.
+    manifest = warc.write_warc(pages, out_dir, shard_bytes=warc.SHARD_BYTES // 6, file_bytes=warc.FILE_BYTES // 6).collect()
     assert {line["shard"] for line in manifest} == {0} and len(manifest) > 1
     assert sum(line["records"] for line in manifest) == warc.read_warc(spark, out_dir).count() == 200
+
+
+def test_several_tasks_read_an_archive(spark, out_dir):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "repeat(sha2(cast(id as string), 256), 20) as html")
+    files = warc.write_warc(pages, out_dir, shard_bytes=100_000, file_bytes=20_000).count()
+    read = warc.read_warc(spark, out_dir)
+    tasks = read.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert files > 8 and tasks > files / 2 and read.count() == 400
+
+
+def test_extracted_text_of_odd_tables(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "old")], "page_id long, html string, text string")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "<p>a", "a")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_encoded_odd_tables(spark):
+    model = pieces.read_model(jobs.piece_model_path())
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, None, "y")], "doc_id long, text string, pieces string")
+    encoded = pieces.encode_texts(docs, model, decoded="again")
+    assert encoded.columns == ["doc_id", "text", "pieces", "again"]
+    assert sorted((r["doc_id"] or 0, len(r["pieces"]), r["again"]) for r in encoded.collect()) == [(0, 0, ""), (1, 2, "a b"), (1, 2, "a b")]
+    decoded = pieces.decode_pieces(encoded.drop("text"), model)
+    assert sorted(r["text"] for r in decoded.collect()) == ["", "a b", "a b"]
+    assert pieces.encode_texts(docs.limit(0), model).count() == 0
