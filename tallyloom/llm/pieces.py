@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -41,18 +41,36 @@ BPE = 2
 
 
 class Pairs(dict):
-    """Whether a piece may follow another, by ``left * width + right``; found when first asked for."""
+    """Whether merging letters keeps two pieces apart, by ``left * pieces + right``; found when first asked for.
 
-    def __init__(self, may_follow: Callable[[int], bool]) -> None:
+    A piece at the start has no left neighbour; its ``left`` is the number of
+    pieces.  Nothing here refers to the model, which can then go as soon as it is
+    no longer used.
+    """
+
+    def __init__(self, texts: list[str], scores: dict[str, float]) -> None:
         super().__init__()
-        self.may_follow = may_follow
+        self.texts, self.scores = texts, scores
 
     def __missing__(self, pair: int) -> bool:
         if len(self) >= REMEMBERED_PAIRS:
             self.clear()
-        self[pair] = allowed = self.may_follow(pair)
+        left, right = divmod(pair, len(self.texts))
+        texts = ([self.texts[left]] if left < len(self.texts) else []) + [self.texts[right]]
+        self[pair] = allowed = self.merged("".join(texts)) == texts
         return allowed
 
+    def merged(self, text: str) -> list[str]:
+        """Letters merged pair by pair, best score first, leftmost on a tie."""
+        parts = list(text)
+        while len(parts) > 1:
+            pairs = [(-self.scores[pair], i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in self.scores]
+            if not pairs:
+                break
+            at = min(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
 
 class PieceModel:
     """A SentencePiece model (unigram or BPE), from the content of its file."""
@@ -88,7 +106,7 @@ class PieceModel:
         # Encoded words as the bytes of their 32-bit ids.
         self.known: dict[str, bytes] = {}
         self.known_letters = 0
-        self.pairs = Pairs(self._may_follow)
+        self.pairs = Pairs(self.texts, self.scores)
 
     def _separable(self) -> re.Pattern:
         """Pattern of stretches of text whose borders no piece spans.
@@ -104,23 +122,6 @@ class PieceModel:
         more = f"(?:[{re.escape(''.join(sorted(joined)))}]{other}*{letter}*)*" if joined else ""
         return re.compile(f"{SPACE}+{other}*{letter}*{more}|{other}+{letter}*{more}|{letter}+{more}")
 
-    def merged(self, text: str) -> list[str]:
-        """Letters merged pair by pair, best score first, leftmost on a tie."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [(-self.scores[pair], i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in self.scores]
-            if not pairs:
-                break
-            at = min(pairs)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _may_follow(self, pair: int) -> bool:
-        """Whether merging letters keeps two neighbouring pieces apart; one at the start has no left neighbour."""
-        left, right = divmod(pair, len(self.texts))
-        texts = ([self.texts[left]] if left < len(self.texts) else []) + [self.texts[right]]
-        return self.merged("".join(texts)) == texts
-
     def segments(self, words: Sequence[str]) -> Iterator[list[int]]:
         """Ids of the pieces of each word with the best total score; ``-1 - code point`` for a letter without piece.
 
