@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm import curriculum, jaccard, jobs, passages, quality
-from tallyloom.runtime import scratch_dir
+from tallyloom.operators.lookup import bounded_broadcast
+from tallyloom.runtime import materialize, scratch_dir
 
 # Documents below this chance of being good are rejected.
 LEAST_QUALITY = 0.5
@@ -20,8 +21,9 @@ LEAST_QUALITY = 0.5
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without those that the quality classifier rejects; unscored ones stay."""
     scores = quality.score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = scores.where(f"score < {LEAST_QUALITY}").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = materialize(scores.where(f"score < {LEAST_QUALITY}").select("doc_id").distinct())
+    # As long as the rejected ids are few bytes, no text is shuffled.
+    return docs.join(bounded_broadcast(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
