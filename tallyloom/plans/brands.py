@@ -122,6 +122,30 @@ def rating_sums(ratings: DataFrame) -> DataFrame:
     )
 
 
+def location_code_conflicts(locations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Location codes delivered with several brands, and the postings that hang on which came first.
+
+    A null brand is one of its own.  Copies of a posting count once.
+    """
+    codes = (
+        locations.groupBy("location_code")
+        .agg(F.count("*").alias("listings"), F.min(F.struct("row_seq", "brand_code")).alias("first"),
+             F.array_sort(F.collect_set("brand_code")).alias("brands"), F.max(F.col("brand_code").isNull().cast("int")).alias("unnamed"))
+        .where(F.col("location_code").isNotNull() & (F.size("brands") + F.col("unnamed") >= 2))
+    )
+    touched = (
+        ledger.select("ledger_id", "source_id", "member_id").join(codes, F.col("source_id") == F.col("location_code"), "left_semi")
+        # Otherwise one busy location would stay in the task that joined it.
+        .repartition("ledger_id").dropDuplicates(["ledger_id"])
+        .groupBy("source_id", "member_id").agg(F.count("*").alias("postings"))
+        .groupBy(F.col("source_id").alias("location_code")).agg(F.sum("postings").alias("postings"), F.count("member_id").alias("members"))
+    )
+    return codes.join(touched, "location_code", "left").select(
+        F.col("location_code").cast("long").alias("location_code"), "listings", F.col("first.brand_code").alias("kept_brand"), "brands",
+        F.coalesce("postings", F.lit(0)).alias("postings"), F.coalesce("members", F.lit(0)).alias("members"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw extracts.
 FIRST_LOCATION_CTE = """
 first_location AS (
@@ -177,12 +201,21 @@ SELECT "user", count(*) AS n_items, round(sum(rating), 2) AS rating_sum,
        abs(round(sum(rating), 2) - 10) <= 0.005 * count(*) AS ok
 FROM brand_ratings GROUP BY 1"""
 
+LOCATION_CODE_CONFLICTS_SQL = """
+SELECT location_code, count(*) AS listings, arg_min_null(brand_code, row_seq) AS kept_brand,
+       list_sort(list(DISTINCT brand_code) FILTER (brand_code IS NOT NULL)) AS brands,
+       (SELECT count(DISTINCT ledger_id) FROM points_ledger WHERE source_id = location_code) AS postings,
+       (SELECT count(DISTINCT member_id) FROM points_ledger WHERE source_id = location_code) AS members
+FROM proxy_locations WHERE location_code IS NOT NULL GROUP BY location_code
+HAVING count(DISTINCT brand_code) + max(CASE WHEN brand_code IS NULL THEN 1 ELSE 0 END) >= 2"""
+
 
 __all__ = [
     "brand_ratings",
     "brand_shares",
     "eligible_members",
     "first_location_per_code",
+    "location_code_conflicts",
     "member_brand_counts",
     "partner_transactions",
     "partner_visits",

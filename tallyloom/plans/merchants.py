@@ -159,6 +159,22 @@ def merchant_ratings(counts: DataFrame, band: DataFrame, scale: int = 10) -> Dat
     return with_rating_ids(shares, "member_id", "merchant")
 
 
+def transaction_range_study(labelled: DataFrame, min_visits: int = MIN_VISITS) -> DataFrame:
+    """Members, rated members and their ratings at every number ``n`` of labelled postings.
+
+    Shows what any other activity band would keep: sum the rows of its range.
+    """
+    counts = labelled.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
+    visits = labelled.where(F.col("merchant").isNotNull()).select("member_id", "merchant", "point_ts", "source_id", "points").distinct()
+    rated = member_merchant_counts(visits, min_visits).groupBy("member_id").agg(F.count(F.lit(1)).alias("pairs"))
+    return (
+        counts.join(rated, "member_id", "left")
+        .groupBy("n")
+        .agg(F.count(F.lit(1)).alias("members"), F.count("pairs").alias("rated_members"),
+             F.coalesce(F.sum("pairs"), F.lit(0)).alias("rated_pairs"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw extracts.  The rule chain is a
 # recursive CTE applying rule k to the output of rule k-1.
 MERCHANT_CTE = """
@@ -237,3 +253,10 @@ ACTIVITY_BAND_SQL = _merchant_sql("SELECT * FROM band")
 BAND_TRANSACTIONS_SQL = _merchant_sql("SELECT * FROM band_tx")
 MEMBER_MERCHANT_COUNTS_SQL = _merchant_sql("SELECT * FROM merchant_counts")
 MERCHANT_RATINGS_SQL = _merchant_sql("SELECT * FROM merchant_ratings")
+TRANSACTION_RANGE_STUDY_SQL = _merchant_sql("""
+SELECT n, count(*) AS members, count(*) FILTER (pairs > 0) AS rated_members, CAST(sum(pairs) AS BIGINT) AS rated_pairs
+FROM (SELECT member_id, count(*) AS n,
+             (SELECT count(*) FROM (
+                SELECT d.merchant FROM (SELECT DISTINCT member_id, merchant, point_ts, source_id, points FROM labelled) d
+                WHERE d.member_id = l.member_id AND d.merchant IS NOT NULL GROUP BY d.merchant HAVING count(*) >= 3)) AS pairs
+      FROM labelled l GROUP BY member_id) GROUP BY n""")

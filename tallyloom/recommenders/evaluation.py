@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY_COLUMNS = ["n_truth", "n_scored", "coverage", "rmse", "mse", "mae"]
@@ -45,3 +45,27 @@ def accuracy_by_method(per_method: dict[str, DataFrame], truth: DataFrame) -> Da
         row = prediction_accuracy(preds, truth).select(F.lit(name).alias("method"), *ACCURACY_COLUMNS)
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def error_by_activity(per_model: dict[str, DataFrame], truth: DataFrame) -> DataFrame:
+    """Each model's error for users with at least ``min_visits`` visits, for every number that occurs.
+
+    ``truth`` has (user, item, rating, user_mean, visits).  ``mean_rmse`` is the
+    error of predicting the user's mean for the same ratings.  Errors are added
+    up per number of visits first; running sums over those give all thresholds.
+    """
+    scored = None
+    for name, predictions in per_model.items():
+        rows = truth.join(predictions.select("user", "item", "prediction"), ["user", "item"], "left").withColumn("model", F.lit(name))
+        scored = rows if scored is None else scored.unionByName(rows)
+    square = lambda guess: F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.pow(F.col(guess) - F.col("rating"), 2))), F.lit(0.0))
+    sums = scored.groupBy("model", F.col("visits").alias("min_visits")).agg(
+        F.count("*").alias("n_truth"), F.count("prediction").alias("n_scored"),
+        square("prediction").alias("error"), square("user_mean").alias("mean_error"),
+    )
+    at_least = Window.partitionBy("model").orderBy(F.desc("min_visits"))
+    running = sums.select("model", "min_visits", *[F.sum(c).over(at_least).alias(c) for c in ("n_truth", "n_scored", "error", "mean_error")])
+    return running.select(
+        "model", "min_visits", "n_truth", "n_scored", F.sqrt(F.try_divide("error", "n_scored")).alias("rmse"),
+        F.sqrt(F.try_divide("mean_error", "n_scored")).alias("mean_rmse"),
+    )

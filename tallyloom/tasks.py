@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans import activity, approx, brands, cohort, funnel, ledger, merchants, reports, rules, upserts, wide_view
+from tallyloom.plans import (
+    activity, approx, brands, cohort, funnel, ledger, members, merchants, points, reports, rules, upserts, wide_view,
+)
 from tallyloom.recommenders import evaluation, factorization, matrix, neighbors, popular, recommend, splits
 from tallyloom.runtime import materialize, output_dir
 from tallyloom.sources import files, loaders
@@ -270,6 +272,11 @@ def merchant_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _merchant_ratings(_x(spark, folder))
 
 
+def transaction_range_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and merchant ratings at every number of labelled postings, to choose the activity band by."""
+    return merchants.transaction_range_study(materialize(_labelled(_x(spark, folder))))
+
+
 def merchant_ratings_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the merchant ratings as headed CSV and return the rows read back."""
     out = out_dir or output_dir(spark, "merchant_ratings_csv", folder)
@@ -638,20 +645,37 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return _comparison(_x(spark, folder))
 
 
-def _comparison(x: Extracts) -> DataFrame:
+def _model_predictions(x: Extracts) -> dict[str, DataFrame]:
+    """Every model's predictions of the hidden ratings of the shared user split."""
     s = _user_split(x)
-    truth = _truth(s)
     ubcf = materialize(neighbors.ubcf_all_methods(s, nn=50))
     per_model = {"popular": popular.popular_predict(s)}
     for m in neighbors.METHODS:
         per_model[f"ubcf_{m}"] = ubcf.where(F.col("method") == m)
     per_model["mf"] = _mf_user_split_predictions(x, s)
-    acc = evaluation.accuracy_by_method(per_model, truth)
+    return per_model
+
+
+def _comparison(x: Extracts) -> DataFrame:
+    acc = evaluation.accuracy_by_method(_model_predictions(x), _truth(_user_split(x)))
     return acc.select(
         F.col("method").alias("model"), "rmse", "mse", "mae", "n_scored", "coverage"
     )
 
 
+def error_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's error for members with at least so many partner visits."""
+    x = _x(spark, folder)
+    s = _user_split(x)
+    visits = (
+        brands.eligible_members(_partner_visits(x)).join(_rated(x).select("member_id", "user").distinct(), "member_id")
+        .select("user", F.col("tot").alias("visits"))
+    )
+    means = matrix.user_means(s.where(F.col("split") == "known"))
+    truth = materialize(_truth(s).join(means, "user", "left").join(visits, "user").select("user", "item", "rating", "user_mean", "visits"))
+    return evaluation.error_by_activity(_model_predictions(x), truth)
+
+
 # -- recommendations ------------------------------------------------------
 
 RECOMMENDATION = "member_id string, pos int, brand_code string, prediction double, model string"
@@ -739,6 +763,63 @@ def merchant_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return rules.merchant_rule_candidates(x.ledger, _merchant_map(x))
 
 
+def location_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Location codes delivered with several brands, and the postings they touch."""
+    x = _x(spark, folder)
+    return brands.location_code_conflicts(x.locations, x.ledger)
+
+
+# -- members and points ---------------------------------------------------
+
+
+def member_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One row of features per active member, as a table."""
+    out = out_dir or output_dir(spark, "member_features", folder)
+    x = _x(spark, folder)
+    active = materialize(_active(x))
+    visits = brands.partner_visits(brands.partner_transactions(x.ledger, active, brands.first_location_per_code(x.locations)))
+    found = members.member_features(active, loaders.load_account_balance(x.balance), x.ledger, visits, x.activity)
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def campaign_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whom the next campaign writes to, in which language and about which brand, as a table."""
+    out = out_dir or output_dir(spark, "campaign_list", folder)
+    x = _x(spark, folder)
+    best = top_n_recommendations(spark, folder, f"{out}/recommendations").where("pos = 1")
+    visits = materialize(_partner_visits(x).select("member_id", "brand_code").distinct())
+    detail = loaders.load_customer_detail(x.detail)
+    members.campaign_list(_active(x), x.attributes, x.enrollment, detail, visits, best).write.mode("overwrite").parquet(f"{out}/members")
+    return spark.read.parquet(f"{out}/members")
+
+
+def enrollment_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each enrolment month's members who are active in every later month."""
+    x = _x(spark, folder)
+    return members.enrollment_retention(x.enrollment, x.activity)
+
+
+def member_statements(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly points statement of every member, as a table."""
+    out = out_dir or output_dir(spark, "member_statements", folder)
+    x = _x(spark, folder)
+    found = points.member_statements(ledger.valid_postings(x.ledger), loaders.load_account_balance(x.balance))
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def points_liability(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that members still hold, by the month they were earned in."""
+    x = _x(spark, folder)
+    return points.points_liability(ledger.valid_postings(x.ledger), loaders.load_account_balance(x.balance))
+
+
+def ledger_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings by month of recording and how late they were."""
+    return points.ledger_late_events(ledger.valid_postings(_x(spark, folder).ledger))
+
+
 # -- incremental maintenance ----------------------------------------------
 
 UPSERT_CUTOFF = "2025-01-01 00:00:00"
