@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -79,21 +80,25 @@ def approx_top_merchants(earn: DataFrame, rules: DataFrame, top_n: int = 150, k:
 
 
 def approx_nearest_users(
-    query: DataFrame, candidates: DataFrame, nn: int = 50, bits: int = 8, tables: int = 32
+    query: DataFrame, candidates: DataFrame, nn: int = 50, bits: int | None = None, tables: int = 32
 ) -> DataFrame:
     """Opt-in approximate cosine neighbours: (user, other, similarity, pos), up to ``nn`` per user.
 
     In each of ``tables`` tables a user's centred ratings are summed under
     ``bits`` random signs per item; the signs of these sums name the bucket.
     Two users are compared if they share a bucket in some table, which similar
-    ones do most often.  A bit more halves the pairs compared per table, so
-    ``bits`` should grow with the logarithm of the number of users.
+    ones do most often.  A bit more halves the pairs compared per table; unless
+    given, ``bits`` grows with the number of candidates, so that an even spread
+    leaves about ``nn`` of them per bucket.
 
     Similarity is the cosine over all items, unrated ones counting as zero;
     only positive ones are returned.  Users whose centred ratings are all zero
     have no defined cosine and get no neighbours.
     """
 
+    if bits is None:
+        bits = max(1, round(math.log2(max(candidates.select("user").distinct().count() / nn, 1))))
+
     def vectors(df: DataFrame, name: str) -> DataFrame:
         rated = df.groupBy("user").agg(
             F.map_from_entries(F.collect_list(F.struct("item", "centered"))).alias("rated"),

@@ -94,4 +94,4 @@ def test_hashed_neighbours_score_exactly_and_find_most(spark, folder):
         best = {o for s, o in scores if s > 0}
         hits += len(best & {o for (uu, o) in found if uu == u})
         total += len(best)
-    assert total and hits / total > 0.75
+    assert total and hits / total > 0.9
