@@ -12,14 +12,18 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATORS = "[\\x20\\x09-\\x0D]+"
 # Share of all documents that a lexicon term occurs in.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.2
-# Terms are counted by hash; two terms that share a slot share their fate.
-SLOTS, SLICE = 1 << 18, 1 << 10
+# A lexicon term marks three slots of a table with at least 32 slots per term, so
+# that at most one in 1,200 other terms is taken for a lexicon term.
+PROBES, SLOTS_PER_TERM, SLICES = (0, 21, 42), 32, 1 << 10
 SUBSETS = 32
 
 
@@ -29,20 +33,23 @@ def _terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame) -> bytes:
-    """A byte per term slot: 1 if its terms lie within the band, over all of ``docs`` (text).
+    """A table of slots in which the terms within the band, over all of ``docs`` (text), are marked.
 
-    The result has ``SLOTS`` bytes for any input.
+    Every term is counted on its own.  A lexicon term takes up a fixed share of
+    the documents, so there are at most ``1 / LEAST_SHARE`` times as many as an
+    average document has terms, however many documents there are.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     total = texts.count()
-    slots = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).count()
-    within = slots.where(F.col("count").between(max(2, total * LEAST_SHARE), max(2, total * MOST_SHARE)))
-    lines = (within.groupBy(F.floor(F.col("slot") / SLICE).alias("slice"))
-             .agg(F.collect_list((F.col("slot") % SLICE).cast("int")).alias("places")).collect())
-    lexicon = bytearray(SLOTS)
-    for line in lines:
-        for place in line["places"]:
-            lexicon[line["slice"] * SLICE + place] = 1
+    counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    within = counts.where(F.col("count").between(max(2, total * LEAST_SHARE), max(2, total * MOST_SHARE)))
+    slices = within.groupBy(F.pmod("term", F.lit(SLICES))).agg(F.collect_list("term").alias("terms")).collect()
+    size = sum(len(row["terms"]) for row in slices)
+    lexicon = bytearray(1 << max(10, (size * SLOTS_PER_TERM - 1).bit_length()))
+    for row in slices:
+        for term in row["terms"]:
+            for shift in PROBES:
+                lexicon[(term >> shift) % len(lexicon)] = 1
     return bytes(lexicon)
 
 
@@ -52,9 +59,10 @@ def with_fingerprint(docs: DataFrame, text: str, into: str, lexicon: bytes) -> D
     Equal texts have equal fingerprints; a null text counts as empty.  A text
     without lexicon terms has the hash of the whole text as its only one.
     """
-    listed = lambda term: F.substring(F.lit(lexicon), F.pmod(term, F.lit(SLOTS)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
+    slot = lambda term, shift: F.pmod(F.shiftright(term, shift), F.lit(len(lexicon))).cast("int")
+    marked = lambda term, shift: F.substring(F.lit(lexicon), slot(term, shift) + 1, F.lit(1)) == F.lit(b"\x01")
+    listed = lambda term: reduce(and_, [marked(term, shift) for shift in PROBES])
     content, terms, level = F.coalesce(F.col(text), F.lit("")), f"_{into}_terms", F.col(f"{into}_level")
-    # Other bits than those that chose the slot say which subset a term is in.
     draw = lambda term: F.shiftrightunsigned(term, 20)
 
     def subsets(level: Column) -> Column:

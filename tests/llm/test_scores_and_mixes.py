@@ -82,6 +82,19 @@ def test_fingerprints_survive_edits(spark):
     assert near > 0.6 and apart < 0.2
 
 
+def test_only_terms_within_the_band_count(spark):
+    # "often" is in half of the texts; each "once..." in one, and they are many times as many as the others.
+    texts = [" ".join(["often"] * (i % 2) + [f"term{(i + j) % 200}" for j in range(10)] + [f"once{i}x{j}" for j in range(100)]) for i in range(600)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    lexicon = fingerprints.build_lexicon(docs)
+    words = spark.createDataFrame([("often",), *[(f"term{i}",) for i in range(200)], *[(f"once{i}x{j}",) for i in range(600) for j in range(100)]], "text string")
+    found = fingerprints.with_fingerprint(words, "text", "own", lexicon).where("own_level >= 0").select("text").collect()
+    listed = {r["text"] for r in found}
+    assert {f"term{i}" for i in range(200)} <= listed and "often" not in listed
+    assert len(listed) - 200 < 60000 / 1000
+    assert set(fingerprints.build_lexicon(docs.where("false"))) == {0}
+
+
 def test_targets_respect_weights_and_caps(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 500), ("d", 10)], "source_key string, source_size long")
     found = {r["source_key"]: r["target"] for r in curriculum.source_targets(sizes).collect()}
