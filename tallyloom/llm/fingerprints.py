@@ -60,8 +60,8 @@ def with_fingerprint(docs: DataFrame, text: str, into: str, lexicon: bytes) -> D
     without lexicon terms has the hash of the whole text as its only one.
     """
     slot = lambda term, shift: F.pmod(F.shiftright(term, shift), F.lit(len(lexicon))).cast("int")
-    marked = lambda term, shift: F.substring(F.lit(lexicon), slot(term, shift) + 1, F.lit(1)) == F.lit(b"\x01")
-    listed = lambda term: reduce(and_, [marked(term, shift) for shift in PROBES])
+    marked = lambda table, term, shift: F.substring(table, slot(term, shift) + 1, F.lit(1)) == F.lit(b"\x01")
+    listed = lambda table: lambda term: reduce(and_, [marked(table, term, shift) for shift in PROBES])
     content, terms, level = F.coalesce(F.col(text), F.lit("")), f"_{into}_terms", F.col(f"{into}_level")
     draw = lambda term: F.shiftrightunsigned(term, 20)
 
@@ -75,8 +75,10 @@ def with_fingerprint(docs: DataFrame, text: str, into: str, lexicon: bytes) -> D
             lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))[0]))[0]
 
     whole = F.array(F.array(F.xxhash64(content)))
+    # The table stands in the plan once, as an array, whose bytes plan descriptions leave out.
+    found = F.transform(F.array(F.lit(lexicon)), lambda table: F.sort_array(F.filter(_terms(content), listed(table))))[0]
     return (
-        docs.withColumn(terms, F.sort_array(F.filter(_terms(content), listed)))
+        docs.withColumn(terms, found)
         .withColumn(f"{into}_level", F.coalesce(F.floor(F.log2(F.size(terms))), F.lit(-1)).cast("int"))
         .withColumn(f"{into}_hashes", F.when(level < 0, whole).otherwise(F.array(subsets(level), subsets(level + 1))))
         .drop(terms)
