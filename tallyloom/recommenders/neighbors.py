@@ -4,10 +4,10 @@ Similarity between query users and candidate users is computed over
 co-rated items.  Grouping by item would put every rater of a popular item
 into one task and emit all their pairs, so instead users are cut into tiles
 of at most ``tile_users`` users; every (query tile, candidate tile) pair is
-one task, and its similarities come from a few dense matrix products over
-the tile's items (NumPy inside ``cogroup.applyInPandas``).  Only rating rows
-are shuffled, each replicated once per opposite tile.  For neighbour search a
-tile keeps only its best candidates per query user, and Spark merges tiles.
+one task, which scores it in small blocks by dense matrix products.  Only
+users with their ratings as lists are shuffled, each once per opposite tile.
+For neighbour search a tile keeps only as many candidates per query user as
+are asked for, and Spark merges tiles.
 
 Rules: pairs with a sum of squares (cosine) or squared deviations (Pearson)
 below 1e-12 are undefined and omitted; Pearson needs two co-rated items;
@@ -18,8 +18,10 @@ similarity descending, ties by neighbour id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,29 +31,25 @@ from tallyloom.recommenders.matrix import center
 from tallyloom.recommenders.tiles import DIGITS, METHODS
 from tallyloom.runtime import ship_by_value
 
-TILE_USERS = 1500
-SIM_SCHEMA = "method string, user int, other int, similarity double, co_rated long"
-
-
+# Most users of either side in a task, and most of their ratings on average.
+TILE_USERS = 100_000
+TILE_RATINGS = 4_000_000
+# Fewer query users are not worth a task of their own.
 MIN_TILE_USERS = 200
-# Cells per dense tile matrix (users x items); about 32 MB of doubles.
-TILE_CELLS = 4_000_000
-
+SIM_SCHEMA = "method string, user int, other int, similarity double, co_rated long"
 
-def _tiles(n_users: int, tile_users: int) -> int:
-    return max(1, math.ceil(n_users / tile_users))
 
+def rated_lists(ratings: DataFrame) -> DataFrame:
+    """One row per user: user, items, ratings and centered as lists in the same order."""
+    rated = F.collect_list(F.struct("item", F.col("rating").cast("double").alias("rating"), "centered")).alias("rated")
+    return ratings.groupBy("user").agg(rated).select(
+        "user", F.col("rated.item").alias("items"), F.col("rated.rating").alias("ratings"), F.col("rated.centered").alias("centered"))
 
-def _tile_size(n_query: int, n_cand: int, tile_users: int, target_tasks: int) -> int:
-    """Largest tile size up to ``tile_users`` giving at least ``target_tasks`` tile pairs.
 
-    Small inputs get smaller tiles so every core has work; large inputs keep
-    ``tile_users``, which bounds each task's matrices.
-    """
-    size = tile_users
-    while size > MIN_TILE_USERS and _tiles(n_query, size) * _tiles(n_cand, size) < target_tasks:
-        size = max(MIN_TILE_USERS, size // 2)
-    return min(size, tile_users)
+def _shape(ratings: DataFrame, tile_users: int) -> tuple[int, int]:
+    """Users, and how many of them one task takes at most."""
+    users, rows = ratings.agg(F.count_distinct("user"), F.count("*")).first()
+    return users, max(1, min(tile_users, TILE_RATINGS * users // max(1, rows)))
 
 
 def similarities(
@@ -65,37 +63,31 @@ def similarities(
     """Similarities between query and candidate users over co-rated items.
 
     Both inputs hold ``(user, item, rating, centered)``.  With ``top_k`` each
-    tile returns only candidates that can still rank in a query user's top
-    ``top_k``; the caller ranks exactly.
+    tile returns only a query user's ``top_k`` best candidates in it; the
+    caller ranks those of all tiles.
     """
     methods = tuple(methods)
-    n_query = query.select("user").distinct().count()
-    n_cand = candidates.select("user").distinct().count()
-    n_items = query.select("item").union(candidates.select("item")).distinct().count()
-    target = 2 * query.sparkSession.sparkContext.defaultParallelism
-    # Wide item catalogues shrink the tiles so each matrix stays in budget.
-    tile_users = max(1, min(tile_users, TILE_CELLS // max(1, n_items)))
-    size = _tile_size(n_query, n_cand, tile_users, target)
-    nq, nt = _tiles(n_query, size), _tiles(n_cand, size)
-    # Fresh aliases: both sides usually derive from one split, and shared
-    # attribute ids would let the optimizer prune one side's columns.
-    cols = [F.col(c).alias(c) for c in ("user", "item", "rating", "centered")]
-    q = query.select(*cols).withColumn("qt", F.pmod(F.col("user"), F.lit(nq))).withColumn(
-        "ct", F.explode(F.sequence(F.lit(0), F.lit(nt - 1)))
-    )
-    cols = [F.col(c).alias(c) for c in ("user", "item", "rating", "centered")]
-    t = candidates.select(*cols).withColumn("ct", F.pmod(F.col("user"), F.lit(nt))).withColumn(
-        "qt", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
-    )
-
-    def score(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        return tiles.tile_similarities(qpdf, tpdf, methods, top_k, exclude_self)
-
-    return (
-        q.groupBy("qt", "ct")
-        .cogroup(t.groupBy("qt", "ct"))
-        .applyInPandas(score, schema=SIM_SCHEMA)
-    )
+    (n_query, query_tile), (n_cand, cand_tile) = _shape(query, tile_users), _shape(candidates, tile_users)
+    nt = max(1, math.ceil(n_cand / cand_tile))
+    # Query users are dealt to more tasks than that if cores would stay idle.
+    target = 4 * query.sparkSession.sparkContext.defaultParallelism
+    nq = max(1, math.ceil(n_query / query_tile), min(math.ceil(target / nt), n_query // MIN_TILE_USERS))
+    tile_of = lambda tiles: F.pmod(F.xxhash64("user"), F.lit(tiles)).cast("int")
+    every = lambda tiles: F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    q = rated_lists(query).withColumns({"is_query": F.lit(True), "qt": tile_of(nq)}).withColumn("ct", every(nt))
+    t = rated_lists(candidates).withColumns({"is_query": F.lit(False), "ct": tile_of(nt)}).withColumn("qt", every(nq))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            rows = pa.Table.from_batches(held)
+            of_query = rows.column("is_query")
+            users = tiles.Users.of(rows.filter(of_query)), tiles.Users.of(rows.filter(pc.invert(of_query)))
+            yield from tiles.similar_users(*users, methods, top_k, exclude_self)
+
+    # One partition holds one tile pair.
+    pairs = q.unionByName(t).repartitionById(nq * nt, (F.col("qt") * nt + F.col("ct")).cast("int"))
+    return pairs.drop("qt", "ct").mapInArrow(score, SIM_SCHEMA)
 
 
 def query_and_candidates(split: DataFrame):

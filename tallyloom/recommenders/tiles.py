@@ -1,82 +1,165 @@
-"""NumPy kernels scoring one (query tile, candidate tile) pair of users.
+"""NumPy kernels scoring blocks of users against each other, and users against items.
 
-Each tile arrives as long ``(user, item, rating, centered)`` rows and is
-expanded to small dense user × item matrices over the tile's own items; all
-pairwise co-rated sums are then matrix products.  See ``neighbors`` for the
-similarity rules.
+Users arrive with their ratings as lists.  A block of query users and a block
+of other users are expanded to small dense user x item matrices over the items
+of the query users; all pairwise co-rated sums are then matrix products.  See
+``neighbors`` for the similarity rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 METHODS = ("cosine", "jaccard", "pearson")
+# Cosine over all items, unrated ones counting as zero.
+WHOLE_COSINE = "whole_cosine"
 EPS = 1e-12
 DIGITS = 9
+# Users per block; wide item catalogues make for smaller blocks.
+QUERY_BLOCK = 500
+OTHER_BLOCK = 2000
+# Cells per dense matrix (users x items); at most 32 MB of doubles.
+CELLS = 4_000_000
+
+
+class Users(NamedTuple):
+    """Users in ascending order, their ratings back to back."""
+
+    ids: np.ndarray
+    starts: np.ndarray      # where each user's ratings begin, and the end of the last
+    items: np.ndarray
+    ratings: np.ndarray
+    centered: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Users:
+        """From rows of user, items, ratings and centered."""
+        rows = rows.sort_by("user").combine_chunks()
+        lists = [rows.column(name).combine_chunks() for name in ("items", "ratings", "centered")]
+        starts = np.concatenate(([0], np.cumsum(lists[0].value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
+        return cls(rows.column("user").to_numpy(), starts, *[values.flatten().to_numpy() for values in lists])
+
+    def cells(self, first: int, last: int) -> tuple[np.ndarray, slice]:
+        """Row in the block of each rating of some users, and where these ratings are."""
+        return np.repeat(np.arange(last - first), np.diff(self.starts[first:last + 1])), slice(self.starts[first], self.starts[last])
+
+
+class Block(NamedTuple):
+    """Dense matrices of some users over some items."""
+
+    ids: np.ndarray
+    raw: np.ndarray
+    centered: np.ndarray
+    mask: np.ndarray
+    rated: np.ndarray       # ratings of each user, over all items
+    norms: np.ndarray       # length of each user's centred ratings, over all items
+
+
+def _block(users: Users, first: int, last: int, items: np.ndarray) -> Block:
+    row, at = users.cells(first, last)
+    place = np.minimum(np.searchsorted(items, users.items[at]), len(items) - 1)
+    among = items[place] == users.items[at]
+    matrices = []
+    for values in (users.ratings[at], users.centered[at], np.ones(len(row))):
+        matrix = np.zeros((last - first, len(items)))
+        matrix[row[among], place[among]] = values[among]
+        matrices.append(matrix)
+    norms = np.sqrt(np.bincount(row, users.centered[at] ** 2, last - first))
+    return Block(users.ids[first:last], *matrices, np.diff(users.starts[first:last + 1]), norms)
+
+
+def _scores(method: str, q: Block, t: Block, co: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of every pair, and which pairs have one."""
+    if method == "cosine":
+        sxx, syy = (q.centered * q.centered) @ t.mask.T, q.mask @ (t.centered * t.centered).T
+        ok = (sxx >= EPS) & (syy >= EPS)
+        sxx *= syy
+        return (q.centered @ t.centered.T) / np.sqrt(sxx, out=sxx), ok
+    if method == "jaccard":
+        return co / (q.rated[:, None] + t.rated[None, :] - co), co >= 1
+    if method == "pearson":
+        sx, sy = q.raw @ t.mask.T, q.mask @ t.raw.T
+        vx = (q.raw * q.raw) @ t.mask.T - sx * sx / co
+        vy = q.mask @ (t.raw * t.raw).T - sy * sy / co
+        ok = (co >= 2) & (vx >= EPS) & (vy >= EPS)
+        return (q.raw @ t.raw.T - sx * sy / co) / np.sqrt(vx * vy), ok
+    if method == WHOLE_COSINE:
+        return (q.centered @ t.centered.T) / (q.norms[:, None] * t.norms[None, :]), co >= 1
+    raise ValueError(f"unknown similarity {method!r}")
+
+
+class Nearest:
+    """The ``k`` most similar users of each row, from blocks of users in ascending order.
+
+    Similarities compare after rounding, ties go to the smaller user.  Ties can
+    be many: two users with two items in common correlate by 1 or -1.
+    """
+
+    def __init__(self, rows: int, k: int) -> None:
+        self.rows, self.k = rows, k
+        # What a row's next user must exceed: the k-th similarity so far.
+        self.floor = np.zeros(rows)
+        self.row, self.rounded, self.other, self.co = (np.zeros(0, np.int64) for _ in range(4))
+        self.similarity = np.zeros(0)
+
+    def add(self, similarity: np.ndarray, ok: np.ndarray, others: np.ndarray, co: np.ndarray) -> None:
+        i, j = np.nonzero(ok & (similarity > (self.floor + 0.4 * 10.0 ** -DIGITS)[:, None]))
+        if not len(i):
+            return
+        found = similarity[i, j]
+        row = np.concatenate((self.row, i))
+        rounded = np.concatenate((self.rounded, np.floor(found * 10 ** DIGITS + 0.5).astype(np.int64)))
+        # Earlier users are smaller ones and stay in front of their equals.
+        order = np.argsort((row << 31) - rounded, kind="stable")
+        ranked = row[order]
+        order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < self.k]
+        self.row, self.rounded = row[order], rounded[order]
+        self.other = np.concatenate((self.other, others[j]))[order]
+        self.co = np.concatenate((self.co, co[i, j].astype(np.int64)))[order]
+        self.similarity = np.concatenate((self.similarity, found))[order]
+        ends = np.cumsum(np.bincount(self.row, minlength=self.rows))
+        full = np.diff(ends, prepend=0) == self.k
+        self.floor[full] = self.rounded[ends[full] - 1] / 10 ** DIGITS
+
+
+def _pairs(method: str, user: np.ndarray, other: np.ndarray, similarity: np.ndarray, co: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(method, len(user)), pa.array(user.astype(np.int32)), pa.array(other.astype(np.int32)),
+         pa.array(similarity), pa.array(co.astype(np.int64))],
+        names=["method", "user", "other", "similarity", "co_rated"])
 
 
-def _dense(pdf: pd.DataFrame, items: np.ndarray):
-    users = np.unique(pdf["user"].to_numpy())
-    ui = np.searchsorted(users, pdf["user"].to_numpy())
-    ij = np.searchsorted(items, pdf["item"].to_numpy())
-    shape = (len(users), len(items))
-    raw, cen, mask = np.zeros(shape), np.zeros(shape), np.zeros(shape)
-    raw[ui, ij] = pdf["rating"].to_numpy(dtype=float)
-    cen[ui, ij] = pdf["centered"].to_numpy(dtype=float)
-    mask[ui, ij] = 1.0
-    return users, raw, cen, mask
-
-
-def tile_similarities(q: pd.DataFrame, t: pd.DataFrame, methods, top_k: int | None, exclude_self: bool):
-    """All similarities of one tile pair as a long pandas frame (see module rules)."""
-    empty = pd.DataFrame({"method": [], "user": [], "other": [], "similarity": [], "co_rated": []})
-    if q.empty or t.empty:
-        return empty
-    items = np.unique(np.concatenate([q["item"].to_numpy(), t["item"].to_numpy()]))
-    qu, qr, qc, qm = _dense(q, items)
-    tu, tr, tc, tm = _dense(t, items)
-    co = qm @ tm.T
-    base = co >= 1
-    if exclude_self:
-        base &= qu[:, None] != tu[None, :]
-    out = []
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for method in methods:
-            if method == "cosine":
-                sxx, syy = (qc * qc) @ tm.T, qm @ (tc * tc).T
-                ok = base & (sxx >= EPS) & (syy >= EPS)
-                sim = (qc @ tc.T) / np.sqrt(sxx * syy)
-            elif method == "jaccard":
-                union = qm.sum(1)[:, None] + tm.sum(1)[None, :] - co
-                ok = base
-                sim = co / union
-            elif method == "pearson":
-                sx, sy = qr @ tm.T, qm @ tr.T
-                vx = (qr * qr) @ tm.T - sx * sx / co
-                vy = qm @ (tr * tr).T - sy * sy / co
-                ok = base & (co >= 2) & (vx >= EPS) & (vy >= EPS)
-                sim = (qr @ tr.T - sx * sy / co) / np.sqrt(vx * vy)
-            else:
-                raise ValueError(f"unknown similarity {method!r}")
-            if top_k is not None:
-                # Raw > 0 keeps every pair whose rounded similarity can be
-                # positive; the final ranking rounds and filters exactly.
-                ok = ok & (sim > 0)
-                ok = _best_per_row(np.where(ok, sim, -np.inf), ok, top_k)
-            i, j = np.nonzero(ok)
-            out.append(
-                pd.DataFrame(
-                    {
-                        "method": method,
-                        "user": qu[i].astype("int32"),
-                        "other": tu[j].astype("int32"),
-                        "similarity": sim[i, j],
-                        "co_rated": co[i, j].astype("int64"),
-                    }
-                )
-            )
-    return pd.concat(out, ignore_index=True) if out else empty
+def similar_users(query: Users, others: Users, methods: Iterable[str], top_k: int | None, exclude_self: bool) -> Iterator[pa.RecordBatch]:
+    """Similarities of all pairs of users, or of each query user's ``top_k`` best, a block at a time."""
+    catalogue = len(np.unique(query.items))
+    rows = max(1, min(QUERY_BLOCK, CELLS // max(1, catalogue)))
+    for first in range(0, len(query.ids), rows):
+        last = min(first + rows, len(query.ids))
+        items = np.unique(query.items[query.starts[first]:query.starts[last]])
+        q = _block(query, first, last, items)
+        nearest = {method: Nearest(last - first, top_k) for method in methods} if top_k is not None else {}
+        width = max(1, min(OTHER_BLOCK, CELLS // len(items)))
+        for at in range(0, len(others.ids), width):
+            t = _block(others, at, min(at + width, len(others.ids)), items)
+            co = q.mask @ t.mask.T
+            _, own, same = np.intersect1d(q.ids, t.ids, assume_unique=True, return_indices=True)
+            for method in methods:
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    similarity, ok = _scores(method, q, t, co)
+                if exclude_self:
+                    ok[own, same] = False
+                if nearest:
+                    nearest[method].add(similarity, ok, t.ids, co)
+                else:
+                    i, j = np.nonzero(ok)
+                    yield _pairs(method, q.ids[i], t.ids[j], similarity[i, j], co[i, j])
+        for method, best in nearest.items():
+            yield _pairs(method, q.ids[best.row], best.other, best.similarity, best.co)
 
 
 def best_open_items(users: pd.DataFrame, items: pd.DataFrame, kept: int) -> pd.DataFrame:

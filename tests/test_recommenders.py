@@ -53,6 +53,15 @@ def test_tiling_does_not_change_results(m):
         assert a[:3] == b[:3] and a[3] == pytest.approx(b[3]) and a[4] == b[4]
 
 
+def test_a_tile_keeps_no_more_neighbours_than_asked_for(spark):
+    # All users rate alike, so each is equally near to all others.
+    rows = [(u, i, float(i)) for u in range(1, 41) for i in range(1, 4)]
+    c = matrix.center(spark.createDataFrame(rows, "user int, item int, rating double"))
+    found = neighbors.similarities(c, c, top_k=2).collect()
+    assert len(found) == 40 * 2 * 3
+    assert {r["other"] for r in found if r["user"] > 2} == {1, 2}
+
+
 @pytest.mark.parametrize(
     "method,expected",
     [
