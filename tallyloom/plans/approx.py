@@ -18,15 +18,21 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import apply_rules
+from tallyloom.recommenders import tiles
 from tallyloom.runtime import materialize, ship_by_value
 from tallyloom.sources.loaders import ordered_rules
 
 LG_CONFIG_K = 12
 SUMMARY_SIZE = 2000
+# Most users of a bucket, of either side, that one task compares on average.
+BUCKET_USERS = 20_000
+FOUND = pa.schema([("method", pa.string()), ("user", pa.int32()), ("other", pa.int32()), ("similarity", pa.float64()), ("co_rated", pa.int64())])
 
 
 def approx_distinct(col: str, lg_config_k: int = LG_CONFIG_K):
@@ -106,25 +112,50 @@ def approx_nearest_users(
         )
         # A constant rater has a zero vector and no defined cosine: left out.
         return rated.where("norm >= 1e-6").select(
-            F.col("user").alias(name), F.transform_values("rated", lambda _, v: v / F.col("norm")).alias(f"{name}_rated")
+            F.col("user").alias(name), F.transform_values("rated", lambda _, v: v / F.col("norm")).alias("rated")
         )
 
     def sign(table: Column, bit: Column) -> Column:
         signed = F.transform(F.map_entries("rated"), lambda e: e["value"] * (F.pmod(F.xxhash64(e["key"], table, bit), F.lit(2)) * 2 - 1))
         return F.when(F.aggregate(signed, F.lit(0.0), lambda total, v: total + v) > 0, "1").otherwise("0")
 
+    # Few bytes, but much to compute: every core gets its share of users.
+    tasks = 4 * query.sparkSession.sparkContext.defaultParallelism
+
     def buckets(df: DataFrame, name: str) -> DataFrame:
         numbers = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
         key = lambda table: F.array_join(F.transform(numbers(bits), lambda bit: sign(table, bit)), "")
-        rated = df.withColumnRenamed(f"{name}_rated", "rated")
-        return rated.select(name, F.posexplode(F.transform(numbers(tables), key)).alias("table", "bucket"))
-
-    users, others = materialize(vectors(query, "user")), materialize(vectors(candidates, "other"))
-    pairs = buckets(users, "user").join(buckets(others, "other"), ["table", "bucket"]).where("user != other").select("user", "other").distinct()
-    shared = F.transform(F.map_entries("user_rated"), lambda e: e["value"] * F.coalesce(F.try_element_at("other_rated", e["key"]), F.lit(0.0)))
-    scored = pairs.join(users, "user").join(others, "other").select(
-        "user", "other", F.round(F.aggregate(shared, F.lit(0.0), lambda total, v: total + v), 9).alias("similarity")
-    )
+        keyed = materialize(vectors(df, name).repartition(tasks, name).select(name, "rated", F.transform(numbers(tables), key).alias("buckets")))
+        return keyed.select(name, "rated", F.posexplode("buckets").alias("table", "bucket"))
+
+    users, others = buckets(query, "user"), buckets(candidates, "other")
+    key = ["table", "bucket"]
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*key).agg(F.ceil(F.count("*") / F.lit(BUCKET_USERS)).cast("int").alias(name))
+
+    # Large buckets are dealt to several tasks, which compare each part with each; there are few of them.
+    large = F.broadcast(parts(users, "user_parts").join(parts(others, "other_parts"), key).where("user_parts > 1 or other_parts > 1"))
+
+    def dealt(df: DataFrame, name: str, opposite: str) -> DataFrame:
+        count = lambda side: F.coalesce(f"{side}_parts", F.lit(1))
+        return df.join(large, key, "left").select(
+            *key, F.lit(name == "user").alias("is_query"), F.col(name).alias("user"),
+            F.map_keys("rated").alias("items"), F.map_values("rated").alias("ratings"), F.map_values("rated").alias("centered"),
+            F.pmod(F.xxhash64(name), count(name)).cast("int").alias(f"{name}_part"),
+            F.explode(F.sequence(F.lit(0), count(opposite) - 1)).alias(f"{opposite}_part"),
+        )
+
+    def score(rows: pa.Table) -> pa.Table:
+        of_query = rows.column("is_query")
+        sides = tiles.Users.of(rows.filter(of_query)), tiles.Users.of(rows.filter(pc.invert(of_query)))
+        found = tiles.similar_users(*sides, (tiles.WHOLE_COSINE,), nn, True)
+        return pa.Table.from_batches(found, FOUND).select(["user", "other", "similarity"])
+
+    pairs = dealt(users, "user", "other").unionByName(dealt(others, "other", "user"))
+    # A bucket's nearest are enough, as a user's nearest of all are among them.
+    scored = pairs.groupBy(*key, "user_part", "other_part").applyInArrow(score, "user int, other int, similarity double")
+    scored = scored.repartition("user").dropDuplicates(["user", "other"]).withColumn("similarity", F.round("similarity", 9))
     nearest = Window.partitionBy("user").orderBy(F.col("similarity").desc(), F.col("other").asc())
     return scored.where("similarity > 0").withColumn("pos", F.row_number().over(nearest).cast("int")).where(F.col("pos") <= nn)
 
@@ -133,6 +164,7 @@ def _ship() -> None:
     import sys
 
     ship_by_value(sys.modules[__name__])
+    ship_by_value(tiles)
 
 
 _ship()

@@ -95,3 +95,14 @@ def test_hashed_neighbours_score_exactly_and_find_most(spark, folder):
         hits += len(best & {o for (uu, o) in found if uu == u})
         total += len(best)
     assert total and hits / total > 0.9
+
+
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    from tallyloom.recommenders import matrix
+
+    rows = [(u, i, float((u * i) % 5 + i)) for u in range(1, 61) for i in range(1, 5)]
+    users = matrix.center(spark.createDataFrame(rows, "user int, item int, rating double")).cache()
+    find = lambda: sorted(map(tuple, approx.approx_nearest_users(users, users, nn=4, bits=1, tables=3).collect()))
+    whole = find()
+    monkeypatch.setattr(approx, "BUCKET_USERS", 7)
+    assert whole and find() == whole
