@@ -107,12 +107,13 @@ class Nearest:
         self.row, self.rounded, self.other, self.co = (np.zeros(0, np.int64) for _ in range(4))
         self.similarity = np.zeros(0)
 
-    def add(self, similarity: np.ndarray, ok: np.ndarray, others: np.ndarray, co: np.ndarray) -> None:
-        i, j = np.nonzero(ok & (similarity > (self.floor + 0.4 * 10.0 ** -DIGITS)[:, None]))
+    def add(self, similarity: np.ndarray, ok: np.ndarray, others: np.ndarray, co: np.ndarray, rows: np.ndarray) -> None:
+        """Take in the similarities of some ``rows`` to the next users."""
+        i, j = np.nonzero(ok & (similarity > (self.floor[rows] + 0.4 * 10.0 ** -DIGITS)[:, None]))
         if not len(i):
             return
         found = similarity[i, j]
-        row = np.concatenate((self.row, i))
+        row = np.concatenate((self.row, rows[i]))
         rounded = np.concatenate((self.rounded, np.floor(found * 10 ** DIGITS + 0.5).astype(np.int64)))
         # Earlier users are smaller ones and stay in front of their equals.
         order = np.argsort((row << 31) - rounded, kind="stable")
@@ -134,8 +135,24 @@ def _pairs(method: str, user: np.ndarray, other: np.ndarray, similarity: np.ndar
         names=["method", "user", "other", "similarity", "co_rated"])
 
 
+def _part(block: Block, rows: np.ndarray) -> Block:
+    """Only some users of a block."""
+    return block if len(rows) == len(block.ids) else Block(*[values[rows] for values in block])
+
+
+def _comparable(method: str, q: Block) -> np.ndarray:
+    """Users who can have a similarity at all: without a deviation over all items there is none over some."""
+    if method == "jaccard":
+        return np.arange(len(q.ids))
+    return np.flatnonzero(q.norms ** 2 >= EPS / 1000)
+
+
 def similar_users(query: Users, others: Users, methods: Iterable[str], top_k: int | None, exclude_self: bool) -> Iterator[pa.RecordBatch]:
-    """Similarities of all pairs of users, or of each query user's ``top_k`` best, a block at a time."""
+    """Similarities of all pairs of users, or of each query user's ``top_k`` best, a block at a time.
+
+    A query user whose ``top_k`` best all have the highest similarity there is
+    needs no further users, as these come in ascending order.
+    """
     catalogue = len(np.unique(query.items))
     rows = max(1, min(QUERY_BLOCK, CELLS // max(1, catalogue)))
     for first in range(0, len(query.ids), rows):
@@ -143,21 +160,28 @@ def similar_users(query: Users, others: Users, methods: Iterable[str], top_k: in
         items = np.unique(query.items[query.starts[first]:query.starts[last]])
         q = _block(query, first, last, items)
         nearest = {method: Nearest(last - first, top_k) for method in methods} if top_k is not None else {}
+        open_rows = {method: _comparable(method, q) for method in methods}
         width = max(1, min(OTHER_BLOCK, CELLS // len(items)))
         for at in range(0, len(others.ids), width):
+            if not any(map(len, open_rows.values())):
+                break
             t = _block(others, at, min(at + width, len(others.ids)), items)
-            co = q.mask @ t.mask.T
-            _, own, same = np.intersect1d(q.ids, t.ids, assume_unique=True, return_indices=True)
-            for method in methods:
+            for method, asked in open_rows.items():
+                if not len(asked):
+                    continue
+                part = _part(q, asked)
+                co = part.mask @ t.mask.T
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    similarity, ok = _scores(method, q, t, co)
+                    similarity, ok = _scores(method, part, t, co)
                 if exclude_self:
+                    _, own, same = np.intersect1d(part.ids, t.ids, assume_unique=True, return_indices=True)
                     ok[own, same] = False
                 if nearest:
-                    nearest[method].add(similarity, ok, t.ids, co)
+                    nearest[method].add(similarity, ok, t.ids, co, asked)
+                    open_rows[method] = asked[nearest[method].floor[asked] < 1]
                 else:
                     i, j = np.nonzero(ok)
-                    yield _pairs(method, q.ids[i], t.ids[j], similarity[i, j], co[i, j])
+                    yield _pairs(method, part.ids[i], t.ids[j], similarity[i, j], co[i, j])
         for method, best in nearest.items():
             yield _pairs(method, q.ids[best.row], best.other, best.similarity, best.co)
 

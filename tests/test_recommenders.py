@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyloom.recommenders import evaluation, matrix, neighbors, popular, splits
+from tallyloom.recommenders import evaluation, matrix, neighbors, popular, splits, tiles
 
 RATINGS = [
     (1, 1, 5.0), (1, 2, 3.0), (1, 3, 2.0),
@@ -62,6 +62,21 @@ def test_a_tile_keeps_no_more_neighbours_than_asked_for(spark):
     assert {r["other"] for r in found if r["user"] > 2} == {1, 2}
 
 
+def test_no_further_users_are_compared_once_the_nearest_are_as_near_as_can_be(spark, monkeypatch):
+    rows = [(u, i, float(i)) for u in range(1, 401) for i in range(1, 4)] + [(500, i, 2.0) for i in range(1, 4)]
+    c = matrix.center(spark.createDataFrame(rows, "user int, item int, rating double"))
+    table = neighbors.rated_lists(c).toArrow()
+    users, compared = tiles.Users.of(table), []
+    scores = tiles._scores
+    monkeypatch.setattr(tiles, "OTHER_BLOCK", 10)
+    monkeypatch.setattr(tiles, "_scores", lambda method, q, t, co: compared.append(co.size) or scores(method, q, t, co))
+    for method in ("cosine", "pearson"):
+        compared.clear()
+        found = [row for batch in tiles.similar_users(users, users, (method,), 3, True) for row in batch.to_pylist()]
+        assert sum(compared) <= 401 * 20
+        assert {r["other"] for r in found if r["user"] > 3} == {1, 2, 3} and len(found) == 400 * 3
+
+
 @pytest.mark.parametrize(
     "method,expected",
     [
