@@ -32,10 +32,12 @@ from tallyloom.recommenders.tiles import DIGITS, METHODS
 from tallyloom.runtime import ship_by_value
 
 # Most users of either side in a task, and most of their ratings on average.
-TILE_USERS = 100_000
+# Each further tile of candidates brings every query user another ``top_k`` of them.
+TILE_USERS = 1_000_000
 TILE_RATINGS = 4_000_000
-# Fewer query users are not worth a task of their own.
-MIN_TILE_USERS = 200
+# Tasks per core, and the fewest query users worth a task of their own.
+TASKS_PER_CORE = 2
+MIN_TILE_USERS = 100
 SIM_SCHEMA = "method string, user int, other int, similarity double, co_rated long"
 
 
@@ -70,7 +72,7 @@ def similarities(
     (n_query, query_tile), (n_cand, cand_tile) = _shape(query, tile_users), _shape(candidates, tile_users)
     nt = max(1, math.ceil(n_cand / cand_tile))
     # Query users are dealt to more tasks than that if cores would stay idle.
-    target = 4 * query.sparkSession.sparkContext.defaultParallelism
+    target = TASKS_PER_CORE * query.sparkSession.sparkContext.defaultParallelism
     nq = max(1, math.ceil(n_query / query_tile), min(math.ceil(target / nt), n_query // MIN_TILE_USERS))
     tile_of = lambda tiles: F.pmod(F.xxhash64("user"), F.lit(tiles)).cast("int")
     every = lambda tiles: F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))

@@ -77,6 +77,13 @@ def test_no_further_users_are_compared_once_the_nearest_are_as_near_as_can_be(sp
         assert {r["other"] for r in found if r["user"] > 3} == {1, 2, 3} and len(found) == 400 * 3
 
 
+def test_users_with_few_ratings_share_one_tile(spark):
+    # Each further tile would bring every query user neighbours of its own.
+    ratings = spark.range(150_000).selectExpr("cast(id as int) as user", "1 as item")
+    users, tile = neighbors._shape(ratings, neighbors.TILE_USERS)
+    assert users == 150_000 and tile >= users
+
+
 @pytest.mark.parametrize(
     "method,expected",
     [
