@@ -27,12 +27,16 @@ SEED = 1
 MAX_ITER = 10
 
 
-# Ratings per ALS block: the number of blocks grows with the input.
+# Ratings per ALS block of users and of items: the number of blocks grows with the input.
+# Every iteration sends a user's factors to each item block that holds one of the user's
+# ratings, so item blocks are few and large.
 RATINGS_PER_BLOCK = 500_000
+RATINGS_PER_ITEM_BLOCK = 10_000_000
 
 
-def als_blocks(n_ratings: int) -> int:
-    return max(2, -(-n_ratings // RATINGS_PER_BLOCK))
+def als_blocks(n_ratings: int) -> tuple[int, int]:
+    """Blocks of users and of items."""
+    return max(2, -(-n_ratings // RATINGS_PER_BLOCK)), max(2, -(-n_ratings // RATINGS_PER_ITEM_BLOCK))
 
 
 def _als(
@@ -40,11 +44,11 @@ def _als(
     reg_param: float = 0.1,
     max_iter: int = MAX_ITER,
     seed: int = SEED,
-    blocks: int = 10,
+    blocks: tuple[int, int] = (10, 10),
 ) -> ALS:
     return ALS(
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=blocks[0],
+        numItemBlocks=blocks[1],
         userCol="user",
         itemCol="item",
         ratingCol="rating",

@@ -57,3 +57,8 @@ def test_baseline_plus_factors_beats_user_means(planted):
     acc = evaluation.prediction_accuracy(preds, test).first()
     by_mean = test.join(means, "user").select("user", "item", F.col("user_mean").alias("prediction"))
     assert acc["rmse"] < evaluation.prediction_accuracy(by_mean, test).first()["rmse"]
+
+
+def test_more_ratings_do_not_send_user_factors_to_more_places():
+    small, large = factorization.als_blocks(500_000), factorization.als_blocks(5_000_000)
+    assert large[0] > small[0] and large[1] == small[1]
