@@ -2,6 +2,10 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from tallyloom.llm import jaccard, passages
 from tallyloom.llm.components import connected_components
@@ -109,3 +113,20 @@ def test_automaton_knows_every_passage():
     held = {tuple(t[i:j]) for t in texts for i in range(60) for j in range(i + 1, 61)}
     longest = [max(n for n in range(i + 2) if n == 0 or tuple(asked[i + 1 - n:i + 1]) in held) for i in range(80)]
     assert automaton.matching_lengths(asked) == longest
+
+
+def test_a_task_holds_the_word_ngrams_of_few_texts():
+    numbers = np.random.default_rng(3).integers(0, 10**6, (4000, 250))
+    texts = pa.array([" ".join(map(str, row)) for row in numbers])
+    ids = pa.array(range(4000), pa.int64())
+    tracemalloc.start()
+    try:
+        signed = list(jaccard._signed([pa.record_batch({"doc_id": ids, "text": texts})]))
+        links = list(jaccard._similar(75)([pa.record_batch({"a": ids, "b": ids, "text_a": texts, "text_b": texts})]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    counts = b"".join(row for batch in signed for row in batch.column("counts").to_pylist() if row)
+    assert np.frombuffer(counts, np.uint16).sum() == 4000 * 246
+    assert [a for batch in links for a in batch.column("a").to_pylist()] == ids.to_pylist()
+    assert peak < 60_000_000
