@@ -80,12 +80,15 @@ def similarities(
     t = rated_lists(candidates).withColumns({"is_query": F.lit(False), "ct": tile_of(nt)}).withColumn("qt", every(nq))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            rows = pa.Table.from_batches(held)
-            of_query = rows.column("is_query")
-            users = tiles.Users.of(rows.filter(of_query)), tiles.Users.of(rows.filter(pc.invert(of_query)))
-            yield from tiles.similar_users(*users, methods, top_k, exclude_self)
+        sides = [], []
+        for batch in batches:
+            of_query = batch.column("is_query")
+            for side, rows in zip(sides, (of_query, pc.invert(of_query))):
+                side.append(batch.filter(rows))
+        if sides[0]:
+            # Each side's rows go as soon as its arrays are made.
+            query, others = [tiles.Users.of(pa.Table.from_batches([side.pop() for _ in range(len(side))])) for side in sides]
+            yield from tiles.similar_users(query, others, methods, top_k, exclude_self)
 
     # One partition holds one tile pair.
     pairs = q.unionByName(t).repartitionById(nq * nt, (F.col("qt") * nt + F.col("ct")).cast("int"))

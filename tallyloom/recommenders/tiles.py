@@ -38,11 +38,15 @@ class Users(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table) -> Users:
-        """From rows of user, items, ratings and centered."""
-        rows = rows.sort_by("user").combine_chunks()
-        lists = [rows.column(name).combine_chunks() for name in ("items", "ratings", "centered")]
-        starts = np.concatenate(([0], np.cumsum(lists[0].value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
-        return cls(rows.column("user").to_numpy(), starts, *[values.flatten().to_numpy() for values in lists])
+        """From rows of user, items, ratings and centered; one column at a time is copied."""
+        ids = rows.column("user").to_numpy()
+        order = np.argsort(ids, kind="stable")
+        lengths = rows.column("items").combine_chunks().value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        starts = np.concatenate(([0], np.cumsum(lengths)))
+        place = np.repeat(begins - starts[:-1], lengths) + np.arange(starts[-1])
+        lists = (rows.column(name).combine_chunks().flatten().to_numpy()[place] for name in ("items", "ratings", "centered"))
+        return cls(ids[order], starts, *lists)
 
     def cells(self, first: int, last: int) -> tuple[np.ndarray, slice]:
         """Row in the block of each rating of some users, and where these ratings are."""

@@ -1,5 +1,6 @@
 """Recommenders on a 4-user, 4-item matrix whose values were worked out by hand."""
 
+import pyarrow as pa
 import pytest
 
 from tallyloom.recommenders import evaluation, matrix, neighbors, popular, splits, tiles
@@ -62,6 +63,23 @@ def test_a_tile_keeps_no_more_neighbours_than_asked_for(spark):
     assert {r["other"] for r in found if r["user"] > 2} == {1, 2}
 
 
+def test_users_are_sorted_without_a_copy_of_all_their_ratings():
+    lists = lambda kind: pa.array([[user, user + 1, user + 2] for user in range(20_000)][::-1], pa.list_(kind))
+    table = pa.table({"user": pa.array(range(20_000)[::-1], pa.int32()), "items": lists(pa.int32()),
+                      "ratings": lists(pa.float64()), "centered": lists(pa.float64())})
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        users = tiles.Users.of(pa.Table.from_batches(table.to_batches(max_chunksize=1000)))
+    finally:
+        pa.set_memory_pool(usual)
+    assert users.ids.tolist() == list(range(20_000)) and users.starts[-1] == 60_000
+    assert users.items[:6].tolist() == [0, 1, 2, 1, 2, 3] and users.centered[-1] == 20_001
+    assert counted.max_memory() < table.nbytes / 2
+    nobody = tiles.Users.of(table.filter(pa.array([False] * 20_000)))
+    assert len(nobody.ids) == len(nobody.items) == 0 and nobody.starts.tolist() == [0]
+
+
 def test_no_further_users_are_compared_once_the_nearest_are_as_near_as_can_be(spark, monkeypatch):
     rows = [(u, i, float(i)) for u in range(1, 401) for i in range(1, 4)] + [(500, i, 2.0) for i in range(1, 4)]
     c = matrix.center(spark.createDataFrame(rows, "user int, item int, rating double"))
