@@ -59,6 +59,31 @@ def test_states_share_out_all_their_probability(spark, monkeypatch):
         assert level.shares.sum() + level.rest.sum() == pytest.approx(len(level.rest))
 
 
+def test_rare_contexts_foretell_as_frequent_ones_do(spark, monkeypatch):
+    """Scores do not depend on which contexts are frequent enough for the upper tree."""
+    rng = random.Random(5)
+    texts = made_up_texts(rng, 200) + 3 * [" ".join(f"w{i * i % 97}" for i in range(k, k + 60)) for k in range(0, 300, 60)]
+    docs = spark.createDataFrame([(i, text, i % 5 == 1) for i, text in enumerate(texts)], "doc_id long, text string, out boolean")
+    score = lambda: {row["doc_id"]: row["score"] for row in suffix_tree.score_texts(docs, F.col("out")).collect()}
+    whole = score()
+    for share in (1, 30, 1000):
+        monkeypatch.setattr(suffix_tree, "CONTEXTS", share)
+        assert score() == pytest.approx(whole)
+
+
+def test_texts_that_occur_twice_are_foretold(spark, monkeypatch):
+    """Also if each of their words and contexts is rare in the corpus."""
+    monkeypatch.setattr(suffix_tree, "KNOWN_WORDS", 2048)
+    monkeypatch.setattr(suffix_tree, "LISTED", 32)
+    monkeypatch.setattr(suffix_tree, "CONTEXTS", 16)
+    rng = random.Random(6)
+    once = [" ".join(f"w{rng.randrange(200_000)}" for _ in range(100)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(once + once[:20])), "doc_id long, text string")
+    gains = {row["doc_id"]: row["score"] - row["base_score"] for row in suffix_tree.score_texts(docs, F.lit(False)).collect()}
+    twice = [gains[i] for i in (*range(20), *range(60, 80))]
+    assert min(twice) > 100 > 10 > max(gains[i] for i in range(20, 60))
+
+
 def exhaustive_repair(turns):
     """Cheapest (cost, letters) among all edits, by trying them all."""
     best = (4 * len(turns), "D" * len(turns))
