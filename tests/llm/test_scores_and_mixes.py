@@ -1,6 +1,7 @@
 """Neighbours, quality, fingerprints and mixing: brute force, held-out accuracy and stated properties."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -136,3 +137,11 @@ def test_training_time_inverts_the_schedule(spark):
     # A weight that runs from 1 to 3 has given (t + t * t) / 2 of its words at time t.
     row = spark.range(1).select(*[curriculum.training_time(F.lit((t + t * t) / 2), F.lit(1.0), F.lit(3.0)) for t in (0.0, 0.3, 1.0)]).first()
     assert tuple(row) == pytest.approx((0.0, 0.3, 1.0))
+
+
+def test_mix_joins_sources_without_shuffling_texts(documents, capsys):
+    """The few targets go to the documents, not the documents to their source's target."""
+    curriculum.plan_mix(documents([(i, f"some words {i}") for i in range(50)])).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [source_key" in plan
+    assert not re.search(r"SortMergeJoin \[source_key#\d+\]", plan)
