@@ -1,5 +1,6 @@
 """Page text, pieces, chat formatting and archives on small rows made up here."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -155,3 +156,16 @@ def test_encoded_odd_tables(spark):
     decoded = pieces.decode_pieces(encoded.drop("text"), model)
     assert sorted(r["text"] for r in decoded.collect()) == ["", "a b", "a b"]
     assert pieces.encode_texts(docs.limit(0), model).count() == 0
+
+
+def test_words_in_use_are_encoded_once(monkeypatch):
+    """A word is not forgotten because one text lacks it while others crowd in."""
+    monkeypatch.setattr(pieces, "REMEMBERED_LETTERS", 400)
+    model = pieces.PieceModel(pieces.read_model(jobs.piece_model_path()))
+    learnt, learn = [], model._learn
+    monkeypatch.setattr(model, "_learn", lambda words: learnt.extend(words) or learn(words))
+    many = " ".join(a + b + "ample" for a in "abcdefgh" for b in "abcdefgh")
+    for text in ("once again", many, "without", "and again"):
+        ids = model.encode(text)
+        assert model.decode_all(ids, np.array([0, len(ids)])).to_pylist() == [model.decode(ids)] == [text]
+    assert learnt.count(pieces.SPACE + "again") == 1
